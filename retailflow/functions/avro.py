@@ -1,13 +1,12 @@
 """Bare Avro payloads of the invoice record as Spark column functions.
 
-Encoding is a pure Spark SQL expression (zigzag varints built with shifts,
-length-prefixed UTF-8, little-endian IEEE doubles), so it runs inside
-whole-stage code generation on the executors and needs no extra jar. The
-only non-codegen piece is the double-to-bits call, a JVM static method.
-
-Decoding needs a byte cursor per row, which Spark SQL cannot express, so it is
-an Arrow UDF: each task decodes whole Arrow batches with NumPy
-(`avro_binary.decode`). The strict form fails the task on the first payload
+Both directions are Arrow UDFs over whole Arrow batches, vectorised with
+NumPy in `avro_binary`: a payload is a run of variable-length fields (zigzag
+varints, length-prefixed UTF-8, little-endian doubles, union indexes), which
+Spark SQL can only spell as very large expressions that overflow generated
+code. No extra jar is needed, and the work runs on the executors.
+
+The strict decoder fails the task on the first payload
 that is not a valid datum (truncated, bytes left over, bad union index,
 invalid UTF-8 or a null payload); the lenient form returns a reason instead.
 Both work on batch and streaming DataFrames.
@@ -37,70 +36,36 @@ def _layout(schema: T.StructType) -> list[tuple[str, str, bool]]:
 # ---------------------------------------------------------------- encoding
 
 
-def _zigzag(c: Column) -> Column:
-    c = c.cast("bigint")
-    return F.shiftleft(c, 1).bitwiseXOR(F.shiftright(c, 63))
-
-
-def _hex_byte(c: Column) -> Column:
-    return F.lpad(F.hex(c), 2, "0")
-
-
-def _varint(value: Column) -> Column:
-    """Zigzag varint bytes of an integral column (Avro int and long)."""
-    z = _zigzag(value)
-    size = F.lit(1)
-    for i in range(1, 10):
-        size = size + F.when(F.shiftrightunsigned(z, 7 * i) != 0, 1).otherwise(0)
-    digits = []
-    for i in range(10):
-        group = F.shiftrightunsigned(z, 7 * i).bitwiseAND(0x7F)
-        more = F.when(F.lit(i) < size - 1, 0x80).otherwise(0)
-        digits.append(_hex_byte(group.bitwiseOR(more)))
-    return F.unhex(F.concat(*digits).substr(F.lit(1), size * 2))
-
+def _encoder(schema: T.StructType):
+    layout = _layout(schema)
 
-def _double(value: Column) -> Column:
-    """8 little-endian bytes of an IEEE double; NaN is the canonical 7ff8..."""
-    bits = F.call_function("java_method", F.lit("java.lang.Double"), F.lit("doubleToLongBits"),
-                           value.cast("double")).cast("bigint")
-    return F.unhex(F.concat(*[_hex_byte(F.shiftrightunsigned(bits, 8 * i).bitwiseAND(0xFF))
-                              for i in range(8)]))
+    @F.arrow_udf(T.BinaryType())
+    def encode_payload(record):
+        from retailflow.functions import avro_binary as kernel
 
+        if hasattr(record, "combine_chunks"):
+            record = record.combine_chunks()
+        columns = {name: record.field(name) for name, _, _ in layout}
+        return kernel.encode(columns, layout)
 
-def _string(value: Column) -> Column:
-    raw = F.encode(value, "UTF-8")
-    return F.concat(_varint(F.octet_length(raw)), raw)
+    return encode_payload
 
 
-def _branch(index: int) -> Column:
-    """Union branch index as its one-byte varint (0 -> 00, 1 -> 02)."""
-    return F.unhex(F.lit(f"{2 * index:02x}"))
+_ENCODERS: dict = {}
 
 
 def encode_record(schema: T.StructType = RECORD_SCHEMA, columns: dict[str, Column] | None = None
                   ) -> Column:
-    """Column of bare Avro payloads of `schema`'s fields, read from same-named columns."""
-    parts = []
-    for f in schema.fields:
-        col = columns[f.name] if columns and f.name in columns else F.col(f.name)
-        kind = _KIND[type(f.dataType)]
-        if kind == "string":
-            body = _string(col)
-        elif kind == "double":
-            body = _double(col)
-        else:
-            body = _varint(col)
-        if f.nullable:
-            parts.append(F.when(col.isNull(), _branch(0)).otherwise(F.concat(_branch(1), body)))
-        else:
-            parts.append(_guard_required(col, f.name, body))
-    return F.concat(*parts)
-
-
-def _guard_required(col: Column, name: str, body: Column) -> Column:
-    return F.when(col.isNull(), F.raise_error(F.lit(f"Avro encode: required field {name} is null"))
-                  .cast("binary")).otherwise(body)
+    """Column of bare Avro payloads of `schema`'s fields, read from same-named columns.
+
+    The job fails when a field the record requires is null.
+    """
+    key = schema.json()
+    if key not in _ENCODERS:
+        _ENCODERS[key] = _encoder(schema)
+    cols = [(columns[f.name] if columns and f.name in columns else F.col(f.name))
+            .cast(f.dataType).alias(f.name) for f in schema.fields]
+    return _ENCODERS[key](F.struct(*cols))
 
 
 # ---------------------------------------------------------------- decoding

@@ -1,9 +1,10 @@
-"""Vectorised decoding of bare Avro datums of a flat record, one Arrow batch at a time.
+"""Vectorised encoding and decoding of bare Avro datums of a flat record, per Arrow batch.
 
 A batch of payloads is an Arrow binary array: one offsets buffer and one data
 buffer. Decoding walks the record field by field for all rows at once, keeping
-a read position per row in a NumPy array, so the per-row cost is a handful of
-array operations instead of a Python loop. Only the fields kinds of the invoice
+a read position per row in a NumPy array; encoding computes every row's field
+sizes, then scatters each field's bytes into one output buffer. The per-row
+cost is a handful of array operations instead of a Python loop. Only the fields kinds of the invoice
 record are supported: string, int, long, double and ["null", x] unions.
 
 This module needs only NumPy and PyArrow, so it runs inside Spark's Python
@@ -211,3 +212,124 @@ def decode(values: pa.Array, fields: list[tuple[str, str, bool]]):
             else:
                 columns[name] = pa.array(data, type=_ARROW_TYPES[kind], mask=~keep)
     return columns, cur.err
+
+
+# ---------------------------------------------------------------- encoding
+
+
+def _zigzag(v: np.ndarray) -> np.ndarray:
+    v = v.astype(np.int64)
+    return ((v << np.int64(1)) ^ (v >> np.int64(63))).view(np.uint64)
+
+
+def _varint_bytes(z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(n x 10 byte matrix, byte count) of unsigned varints."""
+    n = len(z)
+    out = np.zeros((n, 10), np.uint8)
+    size = np.ones(n, np.int64)
+    rest = z.copy()
+    for k in range(10):
+        group = (rest & np.uint64(0x7F)).astype(np.uint8)
+        rest = rest >> np.uint64(7)
+        more = rest != 0
+        out[:, k] = group | np.where(more, 0x80, 0).astype(np.uint8)
+        size += more
+    return out, size
+
+
+class _Writer:
+    """Output byte positions of every row while the record is written field by field."""
+
+    def __init__(self, n: int):
+        self.n = n
+        self.parts = []  # (kind, payload) in record order
+        self.size = np.zeros(n, np.int64)
+
+    def add_varint(self, z: np.ndarray, active: np.ndarray) -> None:
+        mat, size = _varint_bytes(z)
+        size = np.where(active, size, 0)
+        self.parts.append(("varint", (mat, size)))
+        self.size += size
+
+    def add_fixed(self, mat: np.ndarray, active: np.ndarray) -> None:
+        size = np.where(active, mat.shape[1], 0)
+        self.parts.append(("fixed", (mat, size)))
+        self.size += size
+
+    def add_bytes(self, data: np.ndarray, start: np.ndarray, length: np.ndarray) -> None:
+        self.parts.append(("bytes", (data, start, length)))
+        self.size += length
+
+    def finish(self) -> pa.Array:
+        offsets = np.zeros(self.n + 1, np.int64)
+        np.cumsum(self.size, out=offsets[1:])
+        body = np.zeros(int(offsets[-1]), np.uint8)
+        pos = offsets[:-1].copy()
+        for kind, payload in self.parts:
+            if kind in ("varint", "fixed"):
+                mat, size = payload
+                for k in range(mat.shape[1]):
+                    rows = size > k
+                    if not rows.any():
+                        break
+                    body[pos[rows] + k] = mat[rows, k]
+                pos += size
+            else:
+                data, start, length = payload
+                total = int(length.sum())
+                if total:
+                    lead = np.zeros(self.n + 1, np.int64)
+                    np.cumsum(length, out=lead[1:])
+                    within = np.arange(total) - np.repeat(lead[:-1], length)
+                    body[np.repeat(pos, length) + within] = data[np.repeat(start, length) + within]
+                pos += length
+        otype, odtype = (pa.binary(), np.int32) if offsets[-1] < 2**31 else (pa.large_binary(), np.int64)
+        return pa.Array.from_buffers(otype, self.n, [None, pa.py_buffer(offsets.astype(odtype)),
+                                                     pa.py_buffer(body)])
+
+
+def _string_parts(arr: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    if arr.type != pa.string():
+        arr = arr.cast(pa.string())
+    n = len(arr)
+    bufs = arr.buffers()
+    offsets = np.frombuffer(bufs[1], dtype=np.int32, count=arr.offset + n + 1)[arr.offset:]
+    data = np.frombuffer(bufs[2], dtype=np.uint8) if bufs[2] is not None else np.zeros(0, np.uint8)
+    start = offsets[:-1].astype(np.int64)
+    length = (offsets[1:] - offsets[:-1]).astype(np.int64)
+    return data, start, length
+
+
+def encode(columns: dict[str, pa.Array], fields: list[tuple[str, str, bool]]) -> pa.Array:
+    """Bare Avro datums of a batch of records given as Arrow arrays by field name.
+
+    Raises ValueError when a required field holds a null.
+    """
+    n = len(next(iter(columns.values())))
+    w = _Writer(n)
+    everyone = np.ones(n, bool)
+    for name, kind, optional in fields:
+        arr = columns[name]
+        if isinstance(arr, pa.ChunkedArray):
+            arr = arr.combine_chunks()
+        present = ~np.asarray(arr.is_null(), dtype=bool) if arr.null_count else everyone
+        if optional:
+            branch = np.where(present, 2, 0).astype(np.uint8).reshape(n, 1)
+            w.add_fixed(branch, everyone)
+        elif arr.null_count:
+            raise ValueError(f"required field {name} is null in {arr.null_count} row(s)")
+        if kind == "string":
+            data, start, length = _string_parts(arr)
+            length = np.where(present, length, 0)
+            w.add_varint(_zigzag(length), present)
+            w.add_bytes(data, start, length)
+        elif kind in ("int", "long"):
+            values = np.asarray(arr.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            w.add_varint(_zigzag(values), present)
+        elif kind == "double":
+            values = np.asarray(arr.fill_null(0.0).to_numpy(zero_copy_only=False), dtype="<f8").copy()
+            values[np.isnan(values)] = np.nan
+            w.add_fixed(values.view(np.uint8).reshape(n, 8), present)
+        else:
+            raise ValueError(f"unsupported Avro type {kind!r} for field {name}")
+    return w.finish()
