@@ -7,8 +7,10 @@ Spark SQL can only spell as very large expressions that overflow generated
 code. No extra jar is needed, and the work runs on the executors.
 
 The strict decoder fails the task on the first payload
-that is not a valid datum (truncated, bytes left over, bad union index,
-invalid UTF-8 or a null payload); the lenient form returns a reason instead.
+that is not a valid datum (truncated, bytes left over, bad union index or
+invalid UTF-8); a null payload (a tombstone) decodes to a null record, as
+Spark's own `from_avro` does. The lenient form returns a reason instead,
+`null_value` for a null payload.
 Both work on batch and streaming DataFrames.
 """
 
@@ -83,14 +85,16 @@ def _strict_decoder(schema: T.StructType):
         from retailflow.functions import avro_binary as kernel
 
         columns, err = kernel.decode(values, layout)
-        bad = np.flatnonzero(err)
+        bad = np.flatnonzero((err != kernel.OK) & (err != kernel.NULL_VALUE))
         if bad.size:
             i = int(bad[0])
             raise ValueError(
                 f"payload is not a valid Avro datum of the record ({kernel.REASONS[int(err[i])]}); "
                 f"{bad.size} bad payload(s) in this batch, first at batch row {i}")
+        absent = err == kernel.NULL_VALUE
         return pa.StructArray.from_arrays([columns[n] for n, _, _ in layout],
-                                          names=[n for n, _, _ in layout])
+                                          names=[n for n, _, _ in layout],
+                                          mask=pa.array(absent) if absent.any() else None)
 
     return decode_payload
 
@@ -123,7 +127,10 @@ _DECODERS: dict = {}
 
 
 def decode_record(value: Column, schema: T.StructType = RECORD_SCHEMA) -> Column:
-    """Struct column of the decoded record; the task fails on an invalid payload."""
+    """Struct column of the decoded record; the task fails on an invalid payload.
+
+    A null payload gives a null record.
+    """
     key = ("strict", schema.json())
     if key not in _DECODERS:
         _DECODERS[key] = _strict_decoder(schema)

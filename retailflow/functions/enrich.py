@@ -33,7 +33,7 @@ def invoice_time(date_text="InvoiceDate", strict: bool = True) -> Column:
     """Instant of an invoice date taken as UTC.
 
     Strict: text that does not match or names no real time (30 February, hour
-    24) fails the query. Lenient: such text gives null.
+    24) fails the query. Lenient: such text gives null. Null text is null.
     """
     text = _col(date_text)
     month, day, year, hour, minute = _parts(text)
@@ -44,7 +44,7 @@ def invoice_time(date_text="InvoiceDate", strict: bool = True) -> Column:
     if not strict:
         return ts
     return F.when(
-        ts.isNull(),
+        ts.isNull() & text.isNotNull(),
         F.raise_error(F.concat(F.lit("unparseable InvoiceDate: "),
                                F.coalesce(text, F.lit("<null>")))).cast("timestamp"),
     ).otherwise(ts)

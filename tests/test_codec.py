@@ -124,6 +124,9 @@ def test_bad_payloads_are_flagged_and_fail_strict_decode(spark):
     assert got == {k: (False, k, None) for k in cases}
     for k, v in cases.items():
         one = spark.createDataFrame([(v,)], "value binary")
+        if v is None:
+            assert one.select(decode_record(F.col("value")).alias("r")).first().r is None
+            continue
         with pytest.raises(Exception, match="not a valid Avro datum"):
             one.select(decode_record(F.col("value"))).collect()
 
