@@ -9,10 +9,8 @@ basket; rules and pair rankings are joins over the frequent sets only.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.enrich import is_sale
@@ -98,18 +96,11 @@ def product_pair_counts(spark: SparkSession, data_dir: str, top: int = TOP_PAIRS
     ranked = pairs.select(F.col("items")[0].alias("code_a"), F.col("items")[1].alias("code_b"),
                           F.col("baskets").alias("invoices"))
     top_rows = ranked.orderBy(F.col("invoices").desc(), "code_a", "code_b").limit(top)
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("invoices").desc(), "code_a", "code_b")
     return top_rows.select(F.row_number().over(w).cast("int").alias("rank"), "code_a", "code_b",
                            "invoices")
 
 
-def support_threshold(total: int, support: float) -> int:
-    """Support count a set needs: ceil(support * baskets)."""
-    return math.ceil(support * total)
-
-
 PRODUCT_PAIR_COUNTS_SQL = """
 WITH b AS (SELECT DISTINCT InvoiceNo, StockCode FROM invoice_lines
            WHERE NOT (InvoiceNo LIKE 'C%' OR InvoiceNo LIKE 'A%')),

@@ -44,7 +44,22 @@ def table_path(sf_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(sf_dir, name))
+    """A table of the data folder, spread over the cluster's cores when it has fewer splits.
+
+    Large tables have far more splits than cores and are read as they are;
+    only a table small enough to sit in a few splits (for instance one row
+    group) is redistributed round-robin, which costs a shuffle of that small
+    table and lets the row-wise work (payload codec, CSV parsing) use every core.
+    """
+    df = spark.read.parquet(table_path(sf_dir, name))
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def _fs(spark: SparkSession, path: str):
@@ -97,9 +112,3 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     if not fs.rename(tmp, jpath):
         fs.delete(tmp, False)
         raise OSError(f"could not write {path}")
-
-
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library created earlier in the same run."""
-    fs, jpath = _fs(spark, path)
-    fs.delete(jpath, True)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from retailflow.functions.avro import check_record, decode_record, encode_record
 from retailflow.schema import RECORD_FIELDS, RECORD_SCHEMA
 
+# Made-up invoice lines with their payloads as the Avro library writes them.
 R1 = ("536365", "85123A", "WHITE HANGING HEART T-LIGHT HOLDER", 6, "12/1/2010 8:26", 2.55, 17850,
       "United Kingdom")
 R2 = ("536366", "22633", "HAND WARMER UNION JACK", 6, "12/1/2010 8:28", 1.85, 17850, "United Kingdom")
@@ -111,6 +112,7 @@ def test_required_null_fails(spark):
 def test_bad_payloads_are_flagged_and_fail_strict_decode(spark):
     r1 = bytes.fromhex(GOLDEN[R1])
     r2 = bytes.fromhex(GOLDEN[R2])
+    # Deliberately corrupted payloads, made up for this test.
     cases = {
         "truncated": r1[:-1],
         "trailing_bytes": r1 + b"\x00",

@@ -14,6 +14,7 @@ from retailflow.streaming.landing import AVAILABLE_NOW, LandingPairError, await_
 
 
 def records(spark, start, n, country="United Kingdom"):
+    """Made-up invoice lines numbered from `start`; country None cycles through awkward names."""
     rows = [(f"{100000 + i}", f"{i % 7:05d}", None if i % 5 == 0 else f"ITEM {i}", (i % 9) - 2,
              f"{1 + i % 12}/{1 + i % 28}/2023 {i % 24}:{i % 60:02d}", 0.5 + i, None if i % 4 == 0 else 10100000 + i,
              ["United Kingdom", "A/B", "007", "nan", "Côte d'Ivoire"][i % 5] if country is None else country)

@@ -13,6 +13,7 @@ HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,Custome
 
 
 def export(spark, files: dict[str, list[bytes | str]]):
+    """An export lines table of made-up CSV files (name -> lines, header first)."""
     rows = []
     for name, lines in files.items():
         for i, line in enumerate(lines):
