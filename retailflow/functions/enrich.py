@@ -21,12 +21,27 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _part(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, INVOICE_DATE_PATTERN, group).try_cast("int")
-
-
 def _parts(text: Column):
-    return [_part(text, g) for g in range(1, 6)]
+    """month, day, year, hour, minute of text already known to match the pattern.
+
+    Plain delimiter searches (`substring_index`) rather than a second regular
+    expression; the pattern check in `_parse` guarantees the layout.
+    """
+    date, clock = F.substring_index(text, " ", 1), F.substring_index(text, " ", -1)
+    pieces = [
+        F.substring_index(date, "/", 1),
+        F.substring_index(F.substring_index(date, "/", 2), "/", -1),
+        F.substring_index(date, "/", -1),
+        F.substring_index(clock, ":", 1),
+        F.substring_index(clock, ":", -1),
+    ]
+    return [p.try_cast("int") for p in pieces]
+
+
+def _parse(text: Column) -> Column:
+    month, day, year, hour, minute = _parts(text)
+    return F.when(text.rlike(INVOICE_DATE_PATTERN),
+                  F.try_make_timestamp(year, month, day, hour, minute, F.lit(0), F.lit("UTC")))
 
 
 def invoice_time(date_text="InvoiceDate", strict: bool = True) -> Column:
@@ -34,28 +49,21 @@ def invoice_time(date_text="InvoiceDate", strict: bool = True) -> Column:
 
     Strict: text that does not match or names no real time (30 February, hour
     24) fails the query. Lenient: such text gives null. Null text is null.
+    The text is matched once and split once per row.
     """
     text = _col(date_text)
-    month, day, year, hour, minute = _parts(text)
-    ts = F.when(
-        text.rlike(INVOICE_DATE_PATTERN),
-        F.try_make_timestamp(year, month, day, hour, minute, F.lit(0), F.lit("UTC")),
-    )
+    ts = _parse(text)
     if not strict:
         return ts
-    return F.when(
-        ts.isNull() & text.isNotNull(),
-        F.raise_error(F.concat(F.lit("unparseable InvoiceDate: "),
-                               F.coalesce(text, F.lit("<null>")))).cast("timestamp"),
-    ).otherwise(ts)
+    failure = F.raise_error(F.concat(F.lit("unparseable InvoiceDate: "), text)).cast("timestamp")
+    return F.coalesce(ts, F.when(text.isNotNull(), failure))
 
 
 def invoice_day(date_text="InvoiceDate") -> Column:
     """Calendar date of the invoice text (null where the text is not a real time)."""
     text = _col(date_text)
-    month, day, year, hour, minute = _parts(text)
-    valid = F.try_make_timestamp(year, month, day, hour, minute, F.lit(0), F.lit("UTC")).isNotNull()
-    return F.when(text.rlike(INVOICE_DATE_PATTERN) & valid, F.make_date(year, month, day))
+    month, day, year, _, _ = _parts(text)
+    return F.when(_parse(text).isNotNull(), F.make_date(year, month, day))
 
 
 def invoice_month(date_text="InvoiceDate") -> Column:
