@@ -1,6 +1,6 @@
 """The invoice-line record: one StructType from which every other form is derived.
 
-The wire format is positional, so field order here is the contract for the
+The wire format is positional, so field order here is binding for the
 Avro payload, the SQL tables and the landed Parquet datasets alike.
 """
 

@@ -41,7 +41,7 @@ def _zigzag_read(buf, i):
             return (value >> 1) ^ -(value & 1), i
 
 
-def reference_decode(buf: bytes):
+def plain_decode(buf: bytes):
     """A plain reading of the record layout, one byte at a time."""
     i, out = 0, []
     for f in RECORD_SCHEMA.fields:
@@ -141,23 +141,23 @@ records = st.tuples(text, text, st.none() | text, st.integers(-(2**31), 2**31 -
 
 @settings(max_examples=5, deadline=None)
 @given(st.lists(records, min_size=1, max_size=40))
-def test_round_trip_matches_reference_reader(spark, rows):
+def test_round_trip_matches_plain_reader(spark, rows):
     df = spark.createDataFrame(rows, RECORD_SCHEMA)
     payloads = [r.v for r in df.select(encode_record().alias("v")).collect()]
     for row, payload in zip(rows, payloads):
-        ref = reference_decode(bytes(payload))
+        ref = plain_decode(bytes(payload))
         assert ref[:5] == row[:5] and ref[6:] == row[6:]
         assert (math.isnan(ref[5]) and math.isnan(row[5])) or ref[5] == row[5]
     back = df.select(encode_record().alias("v")).select(decode_record(F.col("v")).alias("r")).select("r.*")
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
 
-def test_topic_payloads_match_reference_reader(spark, small_dir):
+def test_topic_payloads_match_plain_reader(spark, small_dir):
     messages = spark.read.parquet(f"{small_dir}/invoice_messages.parquet")
     rows = messages.select("value", decode_record(F.col("value")).alias("r")).collect()
     assert rows
     for row in rows:
-        ref = reference_decode(bytes(row.value))
+        ref = plain_decode(bytes(row.value))
         got = tuple(row.r)
         assert got[:5] == ref[:5] and got[6:] == ref[6:]
         assert got[5] == ref[5] or (math.isnan(got[5]) and math.isnan(ref[5]))

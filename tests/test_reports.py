@@ -1,4 +1,4 @@
-"""Reports checked against their reference SQL (DuckDB) and brute-force Python versions."""
+"""Reports checked against their SQL statements (run by DuckDB) and brute-force Python versions."""
 
 import math
 from collections import Counter, defaultdict
@@ -51,7 +51,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small_dir, job, sql):
+def test_matches_sql_statement(spark, small_dir, job, sql):
     got = Counter(tuple(_norm(v) for v in r) for r in job(spark, small_dir).collect())
     assert got == duck(small_dir, sql)
 
