@@ -33,7 +33,7 @@ def land_enriched(spark: SparkSession, source: str, trigger: dict | None = None,
     out, cp = work_dir(spark, f"{name}-out"), work_dir(spark, f"{name}-cp")
     stream = message_table.stream_messages(spark, source, max_messages_per_step)
     query = ingest.start_enriched_ingest(stream, out, cp, trigger=trigger or AVAILABLE_NOW,
-                                         strict_dates=strict_dates, query_name=None)
+                                         strict_dates=strict_dates, query_name=f"{name}-ingest")
     if (trigger or AVAILABLE_NOW).get("availableNow"):
         await_done(query)
     else:
@@ -50,7 +50,7 @@ def land_archive(spark: SparkSession, source: str, trigger: dict | None = None,
     if positions:
         stream = message_table.from_positions(stream, positions)
     query = archive.start_raw_archive(spark, stream, out, cp, trigger=trigger or AVAILABLE_NOW,
-                                      query_name=None)
+                                      query_name=f"{name}-archive")
     if (trigger or AVAILABLE_NOW).get("availableNow"):
         await_done(query)
     else:
@@ -127,7 +127,9 @@ def sql_continuous_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     archive.register_delay_string(spark)
     archive.register_source_table(message_table.stream_messages(spark, topic_path(data_dir)))
     target = archive.SinkTable(path=work_dir(spark, "sink-out"), checkpoint=work_dir(spark, "sink-cp"))
-    query = archive.submit_insert(spark, target, query_name=None)
+    query = archive.submit_insert(spark, target)
+    if query.name != archive.ARCHIVE_JOB_NAME:
+        raise AssertionError(f"the insert job is named {query.name!r}")
     drain(query)
     return target.read(spark)
 
