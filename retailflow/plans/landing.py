@@ -59,19 +59,34 @@ def land_archive(spark: SparkSession, source: str, trigger: dict | None = None,
 
 
 def enriched_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic landed as enriched, Country-partitioned Parquet, read back at its root."""
+    """The topic landed as enriched, Country-partitioned Parquet, read back at its root.
+
+    A bounded run: the ingest (whose continuous cadence is a 10-second trigger)
+    takes everything available once and stops.
+    """
     out, _ = land_enriched(spark, topic_path(data_dir))
     return lake.read_landed(spark, out, ENRICHED_SCHEMA)
 
 
 def triggered_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched ingest on its 10-second processing-time trigger, drained and stopped."""
-    out, _ = land_enriched(spark, topic_path(data_dir), trigger=DEFAULT_TRIGGER, name="triggered")
-    return lake.read_landed(spark, out, ENRICHED_SCHEMA)
+    """The enriched ingest under both cadences: 10-second trigger and run-once-over-available.
+
+    Both runs land into their own pair; their datasets must be equal.
+    """
+    timed, _ = land_enriched(spark, topic_path(data_dir), trigger=DEFAULT_TRIGGER, name="timed")
+    once, _ = land_enriched(spark, topic_path(data_dir), trigger=AVAILABLE_NOW, name="once")
+    a, b = lake.read_landed(spark, timed, ENRICHED_SCHEMA), lake.read_landed(spark, once, ENRICHED_SCHEMA)
+    if a.exceptAll(b).count() or b.exceptAll(a).count():
+        raise AssertionError("the two trigger cadences landed different rows")
+    return a
 
 
 def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic landed unchanged through the streaming SQL insert, read back at its root."""
+    """The topic landed unchanged through the streaming SQL insert, read back at its root.
+
+    A bounded run over everything available; `sql_continuous_insert` runs the
+    same insert on its 5-second trigger.
+    """
     out, _ = land_archive(spark, topic_path(data_dir))
     return archive.read_archive(spark, out)
 
