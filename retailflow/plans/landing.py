@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from retailflow.schema import ENRICHED_SCHEMA, LANDED_RECORD_SCHEMA, RECORD_FIELDS
 from retailflow.session import read_table, table_path, work_dir
+from retailflow.operators.joins import join_null_safe
 from retailflow.sources import lake, message_table
 from retailflow.streaming import archive, ingest
 from retailflow.streaming.landing import AVAILABLE_NOW, DEFAULT_TRIGGER, await_done, drain
@@ -173,9 +174,8 @@ def two_consumer_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
                 .groupBy("Country").agg(F.count(F.lit(1)).alias("messages")))
     enriched = lake.rows_per_partition(spark, enriched_out, ENRICHED_SCHEMA, distinct_of=None)
     archived = lake.rows_per_partition(spark, archive_out, LANDED_RECORD_SCHEMA, distinct_of=None)
-    return (messages
-            .join(enriched.withColumnRenamed("rows", "enriched_rows"), "Country", "full")
-            .join(archived.withColumnRenamed("rows", "archive_rows"), "Country", "full")
+    both = join_null_safe(messages, enriched.withColumnRenamed("rows", "enriched_rows"), "Country", "full")
+    return (join_null_safe(both, archived.withColumnRenamed("rows", "archive_rows"), "Country", "full")
             .select("Country", F.coalesce("messages", F.lit(0)).alias("messages"),
                     F.coalesce("enriched_rows", F.lit(0)).alias("enriched_rows"),
                     F.coalesce("archive_rows", F.lit(0)).alias("archive_rows")))

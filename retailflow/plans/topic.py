@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 from retailflow.functions.avro import decode_record
 from retailflow.functions.enrich import invoice_time
 from retailflow.operators import ordered
-from retailflow.operators.joins import join_small
+from retailflow.operators.joins import join_null_safe
 from retailflow.session import read_table
 
 TOPIC = "invoice_messages"
 POSITIONS = "stream_positions"
 # A message is late when its partition had already delivered invoice times this much later.
 LATE_AFTER_HOURS = 24
-# Copies of one payload this many offsets after its first copy count as producer resends.
-REPEAT_WINDOW = 100
+# Copies of one payload published this long after its first copy count as producer resends.
+RESEND_AFTER_MINUTES = 30
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,16 +134,17 @@ def late_arrivals(spark: SparkSession, data_dir: str, hours: int = LATE_AFTER_HO
                     delay.alias("delay_hours")))
 
 
-def dedup_resent_messages(spark: SparkSession, data_dir: str, window: int = REPEAT_WINDOW
-                          ) -> DataFrame:
+def dedup_resent_messages(spark: SparkSession, data_dir: str,
+                          resend_after_minutes: int = RESEND_AFTER_MINUTES) -> DataFrame:
     """The topic without producer-rerun copies; genuinely repeated lines are kept.
 
-    A rerun re-sends whole earlier chunks, so its copies sit far behind the
-    first copy of the same payload in the same partition; a line repeated on
-    an invoice sits a few offsets from its twin. Copies more than `window`
-    offsets after the first copy of their (partition, key, value) are dropped.
+    A rerun re-sends whole earlier chunks long after they were first published,
+    while a line repeated on an invoice is published within minutes of its
+    twin. A copy published more than `resend_after_minutes` after the first copy
+    of the same (partition, key, value) is dropped; earlier copies are kept.
     """
     msgs = messages(spark, data_dir)
-    first = msgs.groupBy("partition", "key", "value").agg(F.min("offset").alias("_first"))
-    joined = msgs.join(first, ["partition", "key", "value"])
-    return joined.filter(F.col("offset") - F.col("_first") <= window).drop("_first")
+    first = msgs.groupBy("partition", "key", "value").agg(F.min("timestamp").alias("_first"))
+    joined = join_null_safe(msgs, first, ["partition", "key", "value"])
+    limit = F.col("_first") + F.expr(f"INTERVAL {resend_after_minutes} MINUTES")
+    return joined.filter(F.col("timestamp") <= limit).drop("_first")

@@ -191,3 +191,18 @@ def test_sliding_top_products_match_plain_version(spark, small_dir):
     got = {(_utc(r.window_start).isoformat(), r.rank, r.StockCode, r.units)
            for r in streams.sliding_top_products_stream(spark, small_dir).collect()}
     assert got == expected
+
+
+def test_dedup_drops_only_late_copies(spark, small_dir):
+    rows = spark.read.parquet(f"{small_dir}/invoice_messages.parquet").collect()
+    first = {}
+    for r in rows:
+        k = (r.partition, bytes(r.key or b""), r.key is None, bytes(r.value or b""), r.value is None)
+        first[k] = min(first.get(k, r.timestamp), r.timestamp)
+    keep = Counter()
+    for r in rows:
+        k = (r.partition, bytes(r.key or b""), r.key is None, bytes(r.value or b""), r.value is None)
+        if r.timestamp - first[k] <= timedelta(minutes=topic.RESEND_AFTER_MINUTES):
+            keep[(r.partition, r.offset)] += 1
+    got = Counter((r.partition, r.offset) for r in topic.dedup_resent_messages(spark, small_dir).collect())
+    assert got == keep and sum(got.values()) < len(rows)
