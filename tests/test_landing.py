@@ -127,3 +127,12 @@ def test_consumers_keep_separate_positions(spark, scratch):
                                          trigger=AVAILABLE_NOW, query_name=None))
     assert lake.row_count(spark, a_out) == 30
     assert run(spark, table, e_out, e_cp) == 30
+
+
+def test_delay_string_with_delay_returns_its_input(spark):
+    archive.register_delay_string(spark, with_delay=True)
+    try:
+        got = spark.sql("SELECT delay_string(x, CAST(0.0 AS DOUBLE)) AS y FROM VALUES ('a'), (NULL) AS t(x)").collect()
+        assert sorted(r.y or "" for r in got) == ["", "a"]
+    finally:
+        archive.register_delay_string(spark)
