@@ -111,7 +111,9 @@ def publish(messages: DataFrame, path: str, topic: str = DEFAULT_TOPIC,
     """Append keyed messages (key, value) to a message table; returns the delivered count.
 
     Each run is one Spark write job; a failed task fails the whole write, and
-    nothing is deduplicated, so running it twice sends everything twice.
+    nothing is deduplicated, so running it twice sends everything twice. Runs
+    are numbered from the table's run markers, so one publisher writes to a
+    table at a time.
     """
     spark = messages.sparkSession
     run, base = _next_run(spark, path)

@@ -136,3 +136,28 @@ def test_delay_string_with_delay_returns_its_input(spark):
         assert sorted(r.y or "" for r in got) == ["", "a"]
     finally:
         archive.register_delay_string(spark)
+
+
+def test_watermark_drops_only_late_messages(spark, scratch):
+    from retailflow.plans.streams import start_watermarked_hourly
+
+    def wave(rows):
+        df = spark.createDataFrame(rows, RECORD_SCHEMA)
+        return df.select(message_key().alias("key"), encode_record().alias("value")).coalesce(1)
+
+    # Made-up lines: two on-time hours, a next-day line that moves the watermark on,
+    # then a line for an hour that the watermark has already closed. Spark filters
+    # late rows against the watermark of the batch before, so the late line comes
+    # two batches after the data that closed its window.
+    first = [("1", "A", None, 2, "3/1/2023 10:05", 1.0, None, "X"),
+             ("2", "A", None, 3, "3/1/2023 18:30", 1.0, None, "X")]
+    later = [("4", "A", None, 1, "3/2/2023 09:00", 1.0, None, "X")]
+    late = [("3", "A", None, 5, "3/1/2023 10:40", 1.0, None, "X")]
+    table, out, cp = scratch("topic"), scratch("out"), scratch("cp")
+    for rows in (first, later, late):
+        message_table.publish(wave(rows), table, max_messages_per_file=10)
+    q = start_watermarked_hourly(message_table.stream_messages(spark, table, max_files_per_trigger=1),
+                                 out, cp, delay="6 hours")
+    await_done(q)
+    got = {(r.window_start.hour, r.messages, r.units) for r in spark.read.parquet(out).collect()}
+    assert got == {(10, 1, 2), (18, 1, 3)}
