@@ -147,7 +147,7 @@ def mirror(envelopes: DataFrame, path: str, max_messages_per_file: int | None =
     """Copy messages with their envelopes (partition, offset, time) into a message table."""
     spark = envelopes.sparkSession
     obs = Observation("mirror")
-    rows = envelopes.select(*ENVELOPE_COLUMNS).sortWithinPartitions("partition", "offset")
+    rows = envelopes.select(*ENVELOPE_COLUMNS)
     writer = rows.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append")
     if max_messages_per_file:
         writer = writer.option("maxRecordsPerFile", max_messages_per_file)
