@@ -42,7 +42,7 @@ class TokenBytes(dict):
     white space after it, so words can be tokenized one by one.
     """
 
-    def __init__(self, path: str, size: int = 1_000_000):
+    def __init__(self, path: str, size: int = 200_000):
         import tiktoken
 
         with open(path, "rb") as lines:
