@@ -110,7 +110,7 @@ class _Cursor:
         act = active & self.live()
         self.fail(act & (length < 0), TRUNCATED)
         act &= self.live()
-        self.fail(act & (self.pos + length > self.end), TRUNCATED)
+        self.fail(act & (length > self.end - self.pos), TRUNCATED)
         act &= self.live()
         start = np.where(act, self.pos, 0)
         length = np.where(act, length, 0)

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted invoice date text: month/day/four-digit year, hour:two-digit minutes.
-INVOICE_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+INVOICE_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
 
 
 def _col(c) -> Column:
@@ -60,10 +60,10 @@ def invoice_time(date_text="InvoiceDate", strict: bool = True) -> Column:
 
 
 def invoice_day(date_text="InvoiceDate") -> Column:
-    """Calendar date of the invoice text (null where the text is not a real time)."""
+    """Calendar date of the invoice text; text that is not a real time fails the query."""
     text = _col(date_text)
     month, day, year, _, _ = _parts(text)
-    return F.when(_parse(text).isNotNull(), F.make_date(year, month, day))
+    return F.when(invoice_time(text).isNotNull(), F.make_date(year, month, day))
 
 
 def invoice_month(date_text="InvoiceDate") -> Column:

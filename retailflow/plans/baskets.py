@@ -72,33 +72,29 @@ def association_rules(spark: SparkSession, data_dir: str, min_support: float = M
     return rules_from_itemsets(mine(b, min_support).cache(), total, min_confidence)
 
 
+def _pairs(items: DataFrame, codes: DataFrame) -> DataFrame:
+    """Baskets per pair of `codes`."""
+    kept = items.join(codes.select("StockCode"), "StockCode")
+    other = kept.select("InvoiceNo", F.col("StockCode").alias("code_b"))
+    return (kept.withColumnRenamed("StockCode", "code_a").join(other, "InvoiceNo").filter("code_a < code_b")
+            .groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("invoices")))
+
+
 def product_pair_counts(spark: SparkSession, data_dir: str, top: int = TOP_PAIRS) -> DataFrame:
     """The `top` code pairs most often in one basket, ranked by count, then codes.
 
-    Pairs are found as frequent 2-sets: with a support count threshold t,
-    FP-growth returns every pair on at least t baskets, so once it returns at
-    least `top` pairs, the first `top` of them are exact. The threshold starts
-    at 1% and halves until that holds (or reaches one basket).
+    No pair is in more baskets than either of its codes. So pairs among the
+    most frequent codes first give a count t that `top` pairs reach, and then
+    only codes in at least t baskets can be part of the result.
     """
-    b = baskets(spark, data_dir).filter(F.size("items") >= 2).cache()
-    total = b.count()
-    pairs = None
-    support = MIN_SUPPORT
-    while total:
-        found = mine(b, support).filter(F.size("items") == 2).cache()
-        if found.count() >= top or support * total <= 1:
-            pairs = found
-            break
-        support /= 2
-    if pairs is None:
-        return b.sparkSession.createDataFrame([], "rank int, code_a string, code_b string, "
-                                                 "invoices bigint")
-    ranked = pairs.select(F.col("items")[0].alias("code_a"), F.col("items")[1].alias("code_b"),
-                          F.col("baskets").alias("invoices"))
-    top_rows = ranked.orderBy(F.col("invoices").desc(), "code_a", "code_b").limit(top)
-    w = Window.orderBy(F.col("invoices").desc(), "code_a", "code_b")
-    return top_rows.select(F.row_number().over(w).cast("int").alias("rank"), "code_a", "code_b",
-                           "invoices")
+    items = read_table(spark, data_dir, LINES).filter(is_sale()).select("InvoiceNo", "StockCode").distinct()
+    codes = items.groupBy("StockCode").agg(F.count(F.lit(1)).alias("baskets"))
+    order = [F.desc("invoices"), "code_a", "code_b"]
+    frequent = codes.orderBy(F.desc("baskets"), "StockCode").limit(top)
+    reached = [r.invoices for r in _pairs(items, frequent).orderBy(*order).limit(top).collect()]
+    least = reached[-1] if len(reached) == top else 1
+    best = _pairs(items, codes.filter(F.col("baskets") >= least)).orderBy(*order).limit(top)
+    return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "code_a", "code_b", "invoices")
 
 
 PRODUCT_PAIR_COUNTS_SQL = """

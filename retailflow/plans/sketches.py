@@ -12,11 +12,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.enrich import invoice_month
-from retailflow.operators.joins import join_small
 from retailflow.schema import RECORD_FIELDS
 from retailflow.session import read_table
 
@@ -67,9 +66,9 @@ def heavy_hitter_products(spark: SparkSession, data_dir: str, share: float = HEA
                           ) -> DataFrame:
     """Stock codes on at least `share` of all lines, with their line counts."""
     base = lines(spark, data_dir).select("StockCode")
-    total = base.select(F.count(F.lit(1))).scalar()
-    return (base.groupBy("StockCode").agg(F.count(F.lit(1)).alias("lines"))
-            .filter(F.col("lines") >= F.lit(share) * total))
+    counts = base.groupBy("StockCode").agg(F.count(F.lit(1)).alias("lines"))
+    total = F.sum("lines").over(Window.partitionBy(F.lit(0)))  # one row per stock code
+    return counts.withColumn("_total", total).filter(F.col("lines") >= F.lit(share) * F.col("_total")).drop("_total")
 
 
 def _uniform(seed: int, key: str = "InvoiceNo"):
@@ -86,6 +85,6 @@ def invoice_sample(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_
                    .agg(F.min(F.when(F.col("_u") < fraction, F.col("_u"))).alias("_kept"),
                         F.min_by("InvoiceNo", F.struct("_u", "InvoiceNo")).alias("_fallback")))
     fallback = per_country.filter(F.col("_kept").isNull()).select(
-        "Country", F.col("_fallback").alias("InvoiceNo"), F.lit(True).alias("_extra"))
-    joined = join_small(base, fallback, ["Country", "InvoiceNo"], how="left")
+        F.col("_fallback").alias("InvoiceNo"), F.lit(True).alias("_extra")).distinct()
+    joined = base.join(fallback, "InvoiceNo", "left")  # an invoice stays whole, in all its countries
     return joined.filter((F.col("_u") < fraction) | F.col("_extra").isNotNull()).select(*RECORD_FIELDS)

@@ -6,17 +6,11 @@ Avro payload, the SQL tables and the landed Parquet datasets alike.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import types as T
 
 # Default topic name of the invoice stream.
 DEFAULT_TOPIC = "ecommerce-transactions"
 
-# Avro record name and namespace of the payload schema.
-RECORD_NAME = "ECommerceTransaction"
-RECORD_NAMESPACE = "streaming_data_analysis"
-
 RECORD_FIELDS = (
     "InvoiceNo",
     "StockCode",
@@ -76,40 +70,3 @@ MESSAGE_SCHEMA = T.StructType(
 )
 
 PARTITION_COLUMNS = ("Country",)
-
-_AVRO_TYPES = {
-    T.StringType: "string",
-    T.IntegerType: "int",
-    T.LongType: "long",
-    T.DoubleType: "double",
-}
-
-
-def avro_schema(schema: T.StructType = RECORD_SCHEMA) -> dict:
-    """Avro record schema of a flat StructType; nullable fields become ["null", t]."""
-    fields = []
-    for f in schema.fields:
-        avro_type = _AVRO_TYPES[type(f.dataType)]
-        if f.nullable:
-            fields.append({"name": f.name, "type": ["null", avro_type], "default": None})
-        else:
-            fields.append({"name": f.name, "type": avro_type})
-    return {
-        "type": "record",
-        "name": RECORD_NAME,
-        "namespace": RECORD_NAMESPACE,
-        "fields": fields,
-    }
-
-
-def avro_schema_json(schema: T.StructType = RECORD_SCHEMA) -> str:
-    return json.dumps(avro_schema(schema))
-
-
-def sql_columns_ddl(schema: T.StructType = RECORD_SCHEMA) -> str:
-    """Column list in SQL DDL form, NOT NULL where the record requires a value."""
-    parts = []
-    for f in schema.fields:
-        null = "" if f.nullable else " NOT NULL"
-        parts.append(f"{f.name} {f.dataType.simpleString().upper()}{null}")
-    return ", ".join(parts)

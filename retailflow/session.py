@@ -2,9 +2,9 @@
 
 Jobs that land data (stream outputs, checkpoints, message tables) put it under
 the cluster's shared checkpoint folder, read from the session as
-`spark.checkpoint.dir`. Only when that setting is missing (a local session, as
-in tests) is a fresh local folder created and registered as the checkpoint
-folder, so the rest of the session uses it too.
+`spark.checkpoint.dir`. A cluster session without that setting is an error; a
+local session gets a fresh local folder, registered as the checkpoint folder so
+that the rest of the session uses it too.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     key = id(sc)
     if key not in _LOCAL_ROOTS:
         _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="retailflow-")
@@ -44,22 +46,8 @@ def table_path(sf_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    """A table of the data folder, spread over the cluster's cores when it has fewer splits.
-
-    Large tables have far more splits than cores and are read as they are;
-    only a table small enough to sit in a few splits (for instance one row
-    group) is redistributed round-robin, which costs a shuffle of that small
-    table and lets the row-wise work (payload codec, CSV parsing) use every core.
-    """
-    df = spark.read.parquet(table_path(sf_dir, name))
-    return spread(df)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """A table of the data folder."""
+    return spark.read.parquet(table_path(sf_dir, name))
 
 
 def _fs(spark: SparkSession, path: str):

@@ -17,20 +17,23 @@ from retailflow.schema import DEFAULT_TOPIC
 
 # Producer settings of the invoice publisher: 50 ms linger, Snappy compression.
 PRODUCER_LINGER_MS = 50
+# The offset that stands for the earliest one.
+EARLIEST = -2
 PRODUCER_COMPRESSION = "snappy"
 
 
 def reader_options(bootstrap_servers: str, topic: str = DEFAULT_TOPIC,
                    starting_offsets: str | dict = "earliest", group_id: str | None = None,
-                   max_offsets_per_trigger: int | None = None, fail_on_data_loss: bool = True
-                   ) -> dict[str, str]:
+                   max_offsets_per_trigger: int | None = None, fail_on_data_loss: bool = True,
+                   partitions: int = 0) -> dict[str, str]:
     """Options of a Kafka stream read: subscribe from the earliest offsets by default.
 
     `starting_offsets` may be a {partition: offset} mapping taken from a saved
-    position; partitions it does not list start at the earliest offset.
+    position. Spark wants every partition listed, so with `partitions`, the
+    topic's number of partitions, those left out start at the earliest offset.
     """
     if isinstance(starting_offsets, dict):
-        starting = json.dumps({topic: {str(p): int(o) for p, o in sorted(starting_offsets.items())}})
+        starting = json.dumps({topic: {str(p): int(o) for p, o in sorted((dict.fromkeys(range(partitions), EARLIEST) | starting_offsets).items())}})
     else:
         starting = starting_offsets
     opts = {

@@ -104,10 +104,14 @@ def start_landing(df: DataFrame, output: str, checkpoint: str,
     return writer.start()
 
 
-def await_done(query: StreamingQuery, timeout_s: float = 1800.0) -> StreamingQuery:
-    """Wait for a bounded (available-now) query to stop; re-raise its failure."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+def await_done(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
+    """Wait for a bounded (available-now) query to stop, however long it takes; re-raise its failure.
+
+    With `timeout_s`, a query that takes longer is stopped and TimeoutError raised.
+    """
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s}s")
     if query.exception() is not None:
@@ -115,7 +119,7 @@ def await_done(query: StreamingQuery, timeout_s: float = 1800.0) -> StreamingQue
     return query
 
 
-def drain(query: StreamingQuery, timeout_s: float = 1800.0) -> StreamingQuery:
+def drain(query: StreamingQuery) -> StreamingQuery:
     """Process everything available on a running (processing-time) query, then stop it."""
     try:
         query.processAllAvailable()

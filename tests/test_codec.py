@@ -12,21 +12,19 @@ from retailflow.functions.avro import check_record, decode_record, encode_record
 from retailflow.schema import RECORD_FIELDS, RECORD_SCHEMA
 
 # Made-up invoice lines with their payloads as the Avro library writes them.
-R1 = ("536365", "85123A", "WHITE HANGING HEART T-LIGHT HOLDER", 6, "12/1/2010 8:26", 2.55, 17850,
-      "United Kingdom")
-R2 = ("536366", "22633", "HAND WARMER UNION JACK", 6, "12/1/2010 8:28", 1.85, 17850, "United Kingdom")
-R3 = ("536365", "85123A", None, 6, "12/1/2010 8:26", 2.55, None, "United Kingdom")
-R4 = ("C1", "D", "£", -1, "1/2/2011 0:05", 0.0, 0, "EIRE")
+R1 = ("700101", "31007B", "BLUE ENAMEL TRAY", 6, "3/4/2023 9:15", 4.25, 10400, "Portugal")
+R2 = ("700102", "00719", "PAPER LANTERN SET", -12, "03/07/2023 09:05", 3.1, 9007199254740993, "Norway")
+R3 = ("700101", "31007B", None, 300, "3/4/2023 9:15", 4.25, None, "Portugal")
+R4 = ("C1", "D", "£", -1, "1/2/2023 0:05", 0.0, 0, "EIRE")
 
 GOLDEN = {
-    R1: "0c3533363336350c383531323341024457484954452048414e47494e4720484541525420542d4c4947485420"
-        "484f4c4445520c1c31322f312f3230313020383a3236666666666666044002f496021c556e69746564204b"
-        "696e67646f6d",
-    R2: "0c3533363336360a3232363333022c48414e44205741524d455220554e494f4e204a41434b0c1c31322f31"
-        "2f3230313020383a32389a9999999999fd3f02f496021c556e69746564204b696e67646f6d",
-    R3: "0c3533363336350c383531323341000c1c31322f312f3230313020383a32366666666666660440001c556e"
-        "69746564204b696e67646f6d",
-    R4: "04433102440204c2a3011a312f322f3230313120303a3035000000000000000002000845495245",
+    R1: "0c3730303130310c3331303037420220424c554520454e414d454c20545241590c1a332f342f323032332039"
+        "3a3135000000000000114002c0a20110506f72747567616c",
+    R2: "0c3730303130320a303037313902225041504552204c414e5445524e20534554172030332f30372f32303233"
+        "2030393a3035cdcccccccccc08400282808080808080200c4e6f72776179",
+    R3: "0c3730303130310c33313030374200d8041a332f342f3230323320393a313500000000000011400010506f72"
+        "747567616c",
+    R4: "04433102440204c2a3011a312f322f3230323320303a3035000000000000000002000845495245",
 }
 
 
@@ -116,7 +114,7 @@ def test_bad_payloads_are_flagged_and_fail_strict_decode(spark):
     cases = {
         "truncated": r1[:-1],
         "trailing_bytes": r1 + b"\x00",
-        "bad_union": r2.replace(bytes.fromhex("022c"), bytes.fromhex("042c"), 1),
+        "bad_union": r2.replace(bytes.fromhex("0222"), bytes.fromhex("0422"), 1),
         "bad_utf8": bytes.fromhex("0c35333633ff35") + r1[7:],
         "null_value": None,
     }
@@ -164,3 +162,10 @@ def test_topic_payloads_match_plain_reader(spark, small_dir):
     again = messages.select(decode_record(F.col("value")).alias("r")).select("r.*").select(
         encode_record().alias("value"))
     assert again.exceptAll(messages.select("value")).count() == 0
+
+
+def test_huge_text_length_is_flagged(spark):
+    # Made-up payload: a text length of 2**63 - 1, then two bytes.
+    df = spark.createDataFrame([(bytearray(b"\xfe" + b"\xff" * 8 + b"\x01" + b"ab"),)], "value binary")
+    row = df.select(check_record("value").alias("r")).first().r
+    assert not row.ok and row.reason == "truncated"

@@ -29,24 +29,24 @@ def by_line(df):
 def test_quotes_latin1_and_header_order(spark):
     lines = export(spark, {
         "a.csv": [HEADER,
-                  '536365,85123A,"7"" FRAME, RED",6,12/1/2010 8:26,2.55,17850,United Kingdom',
-                  b"536366,007,CAF\xc9 \xa3 ,6,12/1/2010 8:28,1.85,17850.0,France",
-                  "536366,007,CAFE,6,12/1/2010 8:28,1.85,17850.0,France"],
+                  '700101,31007B,"9"" TRAY, BLUE",6,3/4/2023 9:15,4.25,10400,Portugal',
+                  b"700102,007,CAF\xc9 \xa3 ,6,3/4/2023 9:20,3.1,10400.0,France",
+                  "700102,007,CAFE,6,3/4/2023 9:20,3.1,10400.0,France"],
         "b.csv": ["Country,SalesChannel,InvoiceNo,StockCode,Quantity,InvoiceDate,UnitPrice,Description",
                   "EIRE,web,C1,D,-6.9,1/2/2011 0:05,,NA"],
     })
     text = by_line(scan_export_lines(lines))
     assert len(text) == 4
     a1 = text[("a.csv", 1)]
-    assert a1.Description == '7" FRAME, RED' and a1.Quantity == "6" and a1.Country == "United Kingdom"
+    assert a1.Description == '9" TRAY, BLUE' and a1.Quantity == "6" and a1.Country == "Portugal"
     a2 = text[("a.csv", 2)]
-    assert a2.Description == "CAFÉ £ " and a2.StockCode == "007" and a2.CustomerID == "17850.0"
+    assert a2.Description == "CAFÉ £ " and a2.StockCode == "007" and a2.CustomerID == "10400.0"
     b1 = text[("b.csv", 1)]
     assert (b1.Country, b1.InvoiceNo, b1.UnitPrice, b1.CustomerID, b1.Description) == \
         ("EIRE", "C1", None, None, "NA")
 
     typed = by_line(records.normalize(scan_export_lines(lines)))
-    assert typed[("a.csv", 2)].CustomerID == 17850 and typed[("a.csv", 2)].StockCode == "007"
+    assert typed[("a.csv", 2)].CustomerID == 10400 and typed[("a.csv", 2)].StockCode == "007"
     b1 = typed[("b.csv", 1)]
     assert b1.Quantity == -6 and math.isnan(b1.UnitPrice) and b1.Description is None
     assert b1.CustomerID is None
@@ -137,3 +137,21 @@ def test_export_table_scan_counts(spark, small_dir):
     data_lines = lines.filter(F.col("line_no") > 0).count()
     assert jobs.csv_scan(spark, small_dir).count() == data_lines
     assert jobs.normalize_records(spark, small_dir).count() == data_lines
+
+
+def test_numbers_are_cut_not_rounded(spark):
+    cases = {"5.99999999999": 5, "-0.99999999999": 0, "-6.9": -6, ".5": 0, "7.": 7, "1.5e1": 15, "-1.29e1": -12, "+3": 3, "9.99999999999999999999": 9}
+    lines = export(spark, {"t.csv": [HEADER, *[f"1,S,D,{q},1/2/2023 8:00,1.5,{q},X" for q in cases]]})
+    got = [(r.Quantity, r.CustomerID) for r in records.normalize(scan_export_lines(lines)).orderBy("line_no").collect()]
+    assert got == [(n, n) for n in cases.values()]
+
+
+def test_prices_with_a_type_suffix_are_bad(spark):
+    lines = export(spark, {"t.csv": [HEADER, *[f"1,S,D,1,1/2/2023 8:00,{p},,X" for p in ("2f", "1.5d", "2.5", "1e2", "-3", ".5")]]})
+    found = records.quarantine_reasons(scan_export_lines(lines)).collect()
+    assert [(r.line_no, r.reason) for r in sorted(found)] == [(1, "bad_price"), (2, "bad_price")]
+
+
+def test_dates_with_a_line_break_do_not_parse(spark):
+    df = spark.createDataFrame([("1/2/2023 8:00\n",), ("1/2/2023 8:00\r",), ("1/2/2023 8:00",)], "d string")
+    assert [r[0] is None for r in df.select(invoice_time("d", strict=False)).collect()] == [True, True, False]
