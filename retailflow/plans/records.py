@@ -18,7 +18,7 @@ from retailflow.functions.enrich import invoice_time, line_total as total_of, me
 from retailflow.schema import ENRICHED_SCHEMA, LANDED_RECORD_SCHEMA, RECORD_FIELDS
 from retailflow.session import read_table, table_path, work_dir
 from retailflow.sources import lake, message_table
-from retailflow.sources.csv_exports import header_width, scan_export_lines
+from retailflow.sources.csv_exports import export_lines_from_files, header_width, scan_export_lines
 from retailflow.streaming import archive, ingest
 from retailflow.streaming.landing import AVAILABLE_NOW, await_done
 
@@ -132,21 +132,28 @@ def payload_decode_check(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- publishing
 
 
-def export_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_messages(text_fields: DataFrame) -> DataFrame:
     """(key, value) of every export data line, normalized as the publisher sends it."""
-    typed = records.normalize(csv_scan(spark, data_dir), keep=())
+    typed = records.normalize(text_fields, keep=())
     return typed.select(key_of().alias("key"), encode_record().alias("value"))
 
 
 def publish_exports(spark: SparkSession, data_dir: str, table: str,
                     max_messages_per_file: int | None = None) -> int:
     """Publish every export data line to a message table; returns the delivered count."""
-    published = message_table.publish(export_messages(spark, data_dir), table,
+    published = message_table.publish(record_messages(csv_scan(spark, data_dir)), table,
                                       max_messages_per_file=max_messages_per_file)
     log.info("published %d messages to %s", published, table)
     return published
 
 
+def publish_folder(spark: SparkSession, folder: str, table: str) -> int:
+    """Publish every record of the raw CSV files under `folder`; returns the delivered count."""
+    published = message_table.publish(record_messages(scan_export_lines(export_lines_from_files(spark, folder))), table)
+    log.info("published %d messages of %s to %s", published, folder, table)
+    return published
+
+
 def csv_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports published as keyed messages, read back as (key, value)."""
     table = work_dir(spark, "topic")

@@ -8,21 +8,21 @@ partitions and one of them may carry most of the traffic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.avro import decode_record
 from retailflow.functions.enrich import invoice_time
 from retailflow.operators import ordered
-from retailflow.operators.joins import join_null_safe
 from retailflow.session import read_table
 
 TOPIC = "invoice_messages"
 POSITIONS = "stream_positions"
+RUNS = "message_runs"
 # A message is late when its partition had already delivered invoice times this much later.
 LATE_AFTER_HOURS = 24
-# Copies of one payload published this long after its first copy count as producer resends.
-RESEND_AFTER_MINUTES = 30
+# Offsets whose messages are counted together when positions are compared with the topic.
+OFFSET_BLOCK = 4096
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,30 +61,26 @@ FROM stream_positions p
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every saved position, how many messages its partition holds at or beyond it.
 
-    Positions and messages are merged into one ordered scan per partition: at
-    each position marker, the running count of messages before it gives the
-    lag, with no join that pairs every message with every position.
+    Messages are counted per block of offsets. A position adds up the blocks
+    after its own, and only within its own block are messages compared with it.
     """
-    msgs = messages(spark, data_dir).select("topic", "partition", "offset")
-    positions = read_table(spark, data_dir, POSITIONS)
-    markers = positions.select("topic", "partition", "offset", F.lit(0).alias("_kind"),
-                               "savepoint_id")
-    events = msgs.select("topic", "partition", "offset", F.lit(1).alias("_kind"),
-                         F.lit(None).cast("string").alias("savepoint_id"))
-    scanned = ordered.running_totals(events.unionByName(markers), ["topic", "partition"],
-                                     ["offset", "_kind", "savepoint_id"], "_kind",
-                                     seq="_seq", total="_before")
-    before = scanned.filter(F.col("_kind") == 0).select(
-        "savepoint_id", "topic", "partition", F.coalesce("_before", F.lit(0)).alias("_before"))
-    totals = msgs.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("_n"),
-                                                    (F.max("offset") + 1).alias("end_offset"))
-    joined = (positions.join(before, ["savepoint_id", "topic", "partition"])
-              .join(totals, ["topic", "partition"], "left"))
-    return joined.select(
-        "savepoint_id", "partition", "consumer", "saved_at",
-        F.col("offset").alias("saved_offset"),
-        F.coalesce("end_offset", F.lit(0)).cast("bigint").alias("end_offset"),
-        (F.coalesce("_n", F.lit(0)) - F.col("_before")).cast("bigint").alias("lag"))
+    partition = ["topic", "partition"]
+    block = F.floor(F.col("offset") / OFFSET_BLOCK).alias("block")
+    msgs = messages(spark, data_dir).select(*partition, "offset", block)
+    positions = read_table(spark, data_dir, POSITIONS).withColumn("block", block)
+    saved = positions.select(*partition, "block", F.col("offset").alias("saved_offset")).distinct()
+    blocks = (msgs.select(*partition, "block", F.lit(1).alias("n"), (F.col("offset") + 1).alias("end"))
+              .unionByName(saved.select(*partition, "block", F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("end")))
+              .groupBy(*partition, "block").agg(F.sum("n").alias("n"), F.max("end").alias("end")))
+    later = Window.partitionBy(*partition).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(*partition, "block", F.coalesce(F.sum("n").over(later), F.lit(0)).alias("later"),
+                           F.max("end").over(Window.partitionBy(*partition)).alias("end_offset"))
+    near = (msgs.join(saved, [*partition, "block"]).filter(F.col("offset") >= F.col("saved_offset"))
+            .groupBy(*partition, "saved_offset").agg(F.count(F.lit(1)).alias("near")))
+    return (positions.withColumnRenamed("offset", "saved_offset").join(blocks, [*partition, "block"])
+            .join(near, [*partition, "saved_offset"], "left")
+            .select("savepoint_id", "partition", "consumer", "saved_at", "saved_offset", "end_offset",
+                    (F.col("later") + F.coalesce("near", F.lit(0))).alias("lag")))
 
 
 RESEND_REPORT_SQL = """
@@ -134,17 +130,19 @@ def late_arrivals(spark: SparkSession, data_dir: str, hours: int = LATE_AFTER_HO
                     delay.alias("delay_hours")))
 
 
-def dedup_resent_messages(spark: SparkSession, data_dir: str,
-                          resend_after_minutes: int = RESEND_AFTER_MINUTES) -> DataFrame:
+def dedup_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic without producer-rerun copies; genuinely repeated lines are kept.
 
-    A rerun re-sends whole earlier chunks long after they were first published,
-    while a line repeated on an invoice is published within minutes of its
-    twin. A copy published more than `resend_after_minutes` after the first copy
-    of the same (partition, key, value) is dropped; earlier copies are kept.
+    A producer run sends a line as often as its invoice repeats it. So the n-th
+    copies of a payload in different runs are one line, of which the message
+    with the smallest offset stays. Messages of no known run count as one run.
     """
+    place = ["topic", "partition", "offset"]
+    runs = read_table(spark, data_dir, RUNS).groupBy(*place).agg(F.min("run_id").alias("_run"))
+    payload = ["topic", "partition", "key", "value"]
     msgs = messages(spark, data_dir)
-    first = msgs.groupBy("partition", "key", "value").agg(F.min("timestamp").alias("_first"))
-    joined = join_null_safe(msgs, first, ["partition", "key", "value"])
-    limit = F.col("_first") + F.expr(f"INTERVAL {resend_after_minutes} MINUTES")
-    return joined.filter(F.col("timestamp") <= limit).drop("_first")
+    # Both windows use the shuffle by payload.
+    sent = msgs.join(runs, place, "left").select(*msgs.columns, "_run").repartition(*payload)
+    sent = sent.withColumn("_copy", F.row_number().over(Window.partitionBy(*payload, "_run").orderBy("offset")))
+    sent = sent.withColumn("_sent", F.row_number().over(Window.partitionBy(*payload, "_copy").orderBy("offset")))
+    return sent.filter("_sent = 1").select(*msgs.columns)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.schema import DEFAULT_TOPIC, MESSAGE_SCHEMA
-from retailflow.session import is_file, list_names, path_exists, read_text, write_text
+from retailflow.session import is_file, list_names, read_text, write_text
 
 DEFAULT_PARTITIONS = 8
 SEGMENTS_FILE = "_segments.json"
@@ -154,7 +154,3 @@ def mirror(envelopes: DataFrame, path: str, max_messages_per_file: int | None =
     _write_segments(spark, path, max_messages_per_file)
     writer.parquet(path)
     return int(obs.get.get("n") or 0)
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)

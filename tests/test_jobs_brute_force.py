@@ -193,16 +193,13 @@ def test_sliding_top_products_match_plain_version(spark, small_dir):
     assert got == expected
 
 
-def test_dedup_drops_only_late_copies(spark, small_dir):
+def test_dedup_keeps_each_line_once(spark, small_dir):
+    runs = {(r.partition, r.offset): r.run_id for r in spark.read.parquet(f"{small_dir}/message_runs.parquet").collect()}
     rows = spark.read.parquet(f"{small_dir}/invoice_messages.parquet").collect()
-    first = {}
-    for r in rows:
-        k = (r.partition, bytes(r.key or b""), r.key is None, bytes(r.value or b""), r.value is None)
-        first[k] = min(first.get(k, r.timestamp), r.timestamp)
-    keep = Counter()
-    for r in rows:
-        k = (r.partition, bytes(r.key or b""), r.key is None, bytes(r.value or b""), r.value is None)
-        if r.timestamp - first[k] <= timedelta(minutes=topic.RESEND_AFTER_MINUTES):
-            keep[(r.partition, r.offset)] += 1
-    got = Counter((r.partition, r.offset) for r in topic.dedup_resent_messages(spark, small_dir).collect())
-    assert got == keep and sum(got.values()) < len(rows)
+    copies, lines = Counter(), {}
+    for r in sorted(rows, key=lambda r: (r.partition, r.offset)):
+        payload = (r.partition, r.key and bytes(r.key), r.value and bytes(r.value))
+        copies[payload, runs.get((r.partition, r.offset))] += 1
+        lines.setdefault((payload, copies[payload, runs.get((r.partition, r.offset))]), (r.partition, r.offset))
+    got = [(r.partition, r.offset) for r in topic.dedup_resent_messages(spark, small_dir).collect()]
+    assert sorted(got) == sorted(lines.values()) and len(got) < len(rows)

@@ -1,11 +1,12 @@
 """Connectors: Kafka options, raw CSV files, replay positions, consumer fan-out."""
 
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from retailflow.plans import landing
-from retailflow.sources import kafka
+from retailflow.plans import landing, records
+from retailflow.sources import kafka, message_table
 from retailflow.sources.csv_exports import export_lines_from_files, scan_export_lines
 
 
@@ -45,11 +46,27 @@ def test_raw_csv_files_become_export_lines(spark, tmp_path):
     counts = {os.path.basename(r.file_name): r.n for r in
               lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert counts == {"a.csv": 2, "b.csv": 4}
-    rows = {(os.path.basename(r.file_name), r.line_no): r for r in scan_export_lines(lines).collect()}
-    assert rows[("a.csv", 1)].Description == 'CAFÉ, "BIG"' and rows[("a.csv", 1)].StockCode == "007"
-    assert rows[("b.csv", 1)].Country == "EIRE" and rows[("b.csv", 1)].Description is None
-    assert rows[("b.csv", 2)].InvoiceNo is None
-    assert rows[("b.csv", 3)].InvoiceNo == "3"
+    rows = {(os.path.basename(r.file_name), r.InvoiceNo): r for r in scan_export_lines(lines).collect()}
+    assert set(rows) == {("a.csv", "1"), ("b.csv", "2"), ("b.csv", None), ("b.csv", "3")}
+    assert rows[("a.csv", "1")].Description == 'CAFÉ, "BIG"' and rows[("a.csv", "1")].StockCode == "007"
+    assert rows[("b.csv", "2")].Country == "EIRE" and rows[("b.csv", "2")].Description is None
+
+
+def test_split_files_publish_each_record_once(spark, tmp_path, scratch):
+    # Made-up export files in two column orders, read in splits of a few lines.
+    (tmp_path / "sub").mkdir()
+    lines = [f"{i},A{i},x,{i % 9 + 1},1/2/2023 8:00,1.5,,France" for i in range(200)]
+    (tmp_path / "a.csv").write_text("\n".join(["InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country", *lines, lines[0]]) + "\n")
+    (tmp_path / "sub" / "b.csv").write_text("Country,InvoiceNo,StockCode,Quantity,InvoiceDate,UnitPrice\n" + "EIRE,900,B,1,1/2/2023 9:00,2\n" * 3)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        table = scratch("topic")
+        assert records.publish_folder(spark, str(tmp_path), table) == 204
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    keys = Counter(bytes(r.key).decode() for r in message_table.read_messages(spark, table).collect())
+    assert keys == Counter([*map(str, range(200)), "0"]) + Counter({"900": 3})
 
 
 def test_replay_takes_messages_at_or_after_the_position(spark, small_dir):
