@@ -125,7 +125,9 @@ def payload_decode_check(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "payload-check")
     checked.write.parquet(out)
     result = spark.read.parquet(out)
-    result.filter(~F.col("ok")).write.mode("append").parquet(work_dir(spark, "payload-quarantine"))
+    quarantine = work_dir(spark, "payload-quarantine")
+    result.filter(~F.col("ok")).write.parquet(quarantine)
+    log.info("bad payloads are in %s", quarantine)
     return result
 
 

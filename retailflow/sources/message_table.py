@@ -82,10 +82,8 @@ def from_positions(messages: DataFrame, positions: dict[int, int]) -> DataFrame:
     """Messages at or after a saved position: {partition: next offset}; others from 0."""
     if not positions:
         return messages
-    start = F.lit(0).cast("bigint")
-    for part, offset in sorted(positions.items()):
-        start = F.when(F.col("partition") == part, F.lit(int(offset))).otherwise(start)
-    return messages.filter(F.col("offset") >= start)
+    starts = F.create_map(*[F.lit(int(n)) for place in sorted(positions.items()) for n in place])
+    return messages.filter(F.col("offset") >= F.coalesce(F.element_at(starts, F.col("partition")), F.lit(0)))
 
 
 def _write_segments(spark: SparkSession, path: str, max_messages_per_file: int | None) -> None:
