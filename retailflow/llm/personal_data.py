@@ -3,14 +3,16 @@
 Well-formed emails, IP addresses, card numbers and phone numbers are found by
 pattern. They then serve as seeds of a bootstrapped extraction: the words
 before a seed become lexical patterns, patterns and identifier-like tokens
-form a graph that is scored in rounds, and tokens that trusted patterns point
-to are added as findings of the pattern's kind.
+form a graph that is scored in rounds, and what trusted
+patterns point to is added as findings of the pattern's kind.
 
 Everything is built-in column functions; offsets count code points.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +27,26 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Identifier-like tokens: at least six characters other than white space, with four digits or more.
-TOKEN = r"(?<![^\x00-\x20])(?=[^\x00-\x20]{6})(?=(?:[^0-9\x00-\x20]*+[0-9]){4})[^\x00-\x20]++"
+#: Kinds of candidates, by what they may be: anything, an email only, or all but an email.
+ANY, EMAIL_LIKE, NUMBER_LIKE = -1, -2, -3
+_NAME = r"[\p{L}\p{N}._%+-]"
+_HOST = r"[\p{L}\p{N}-]++"
+_DOT = r"(?:\.|\x20?[(\[{]\x20?dot\x20?[)\]}]\x20?|\x20dot\x20)"
+#: With "@" or "(at)" any host will do. A bare "at" needs a host with a dot: "me at home" is no address.
+_EMAIL_LIKE = rf"(?i:(?<!{_NAME}){_NAME}++(?:(?:@|\x20?[(\[{{]\x20?at\x20?[)\]}}]\x20?){_HOST}(?:{_DOT}{_HOST})*+|\x20at\x20{_HOST}(?:{_DOT}{_HOST})++))"
+_START = r"(?<![^\x00-\x20(\[{<\"':;,=|])"
+_GROUP = r"(?:[(\[]\+?[0-9][0-9\x20-]*+[)\]]|[0-9]++)"
+#: Groups of digits joined by a blank, dot, slash, bracket or hyphen, with any letters attached to their end.
+_DIGIT_GROUPS = (rf"{_START}(?=(?:[^0-9\x00-\x1f]{{0,4}}+[0-9]){{4}})\+?+{_GROUP}(?:(?:\.|[\x20\xa0]?[/\u2010-\u2015-]?[\x20\xa0]?){_GROUP})*+"
+                 r"(?:[_:*#=,-]*+[\p{L}\p{N}]++)*+")
+#: Other tokens of at least six characters with four digits or more; a label such as "tel:" is not part of them.
+_TOKEN = (rf"{_START}(?![(\[{{<\"']|[A-Fa-f]*+[G-Zg-z]\p{{L}}*+[:=][+(0-9])"
+          r"(?=[^\x00-\x20]{6})(?=(?:[^0-9\x00-\x20]*+[0-9]){4})[^\x00-\x20]++")
+CANDIDATE = f"{_EMAIL_LIKE}|{_DIGIT_GROUPS}|{_TOKEN}"
 #: What a text must hold to have any match; quick to test.
-_NEEDS = {0: "@", -1: r"[0-9](?:[^0-9\x00-\x20]*+[0-9]){3}"}
+_NEEDS = {0: "@"}
+#: Stands for each character of what was found already.
+_BLANK = "\x01"
 _SPAN = "struct<kind:int,start:int,end:int,value:string,before:string>"
 _CONTEXT = 64
 
@@ -53,9 +71,15 @@ def _valid(kind: int, value: Column) -> Column:
         return value.rlike(rf"^{part}(?:\.{part}){{3}}$")
     if kind == KINDS.index("card"):
         return F.when(n.between(13, 19), _luhn(_digits(value))).otherwise(False)
+    if kind == ANY:
+        return (_shape(value) == EMAIL_LIKE) | (n >= 4) & (F.length(value) >= 6)
     return n.between(9, 15) if kind == KINDS.index("phone") else F.lit(True)
 
 
+def _shape(value: Column) -> Column:
+    return F.when(value.rlike(f"^(?:{_EMAIL_LIKE})$"), EMAIL_LIKE).when(value.rlike(r"\p{L}"), ANY).otherwise(NUMBER_LIKE)
+
+
 def _matches(text: Column, pattern: str, kind: int) -> Column:
     """All valid matches as spans, with the text just before each (back to the last match)."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -82,18 +106,15 @@ def base_spans(text: Column) -> Column:
     return F.concat(*[_matches(text, PATTERNS[k], i) for i, k in enumerate(KINDS)])
 
 
-def candidate_spans(text: Column) -> Column:
-    """Identifier-like tokens of a text, of which the contexts decide later."""
-    return _matches(F.coalesce(text, F.lit("")), TOKEN, -1)
-
-
-def _overlaps(a: Column, b: Column) -> Column:
-    return (a["start"] < b["end"]) & (b["start"] < a["end"])
+def candidate_spans(text: Column, known: Column) -> Column:
+    """What may be identifiers beside the `known` spans of a text; the contexts decide later."""
+    rest = _replaced(F.coalesce(text, F.lit("")), known, lambda kind, n: F.repeat(F.lit(_BLANK), n))
+    return F.transform(_matches(rest, CANDIDATE, ANY), lambda m: m.withField("kind", _shape(m["value"])))
 
 
 def _patterns(before: Column) -> Column:
     """Lexical patterns: the last word and the last two words before an identifier, in lower case."""
-    words = F.regexp_extract_all(F.lower(before), F.lit(r"[^\s]+"), F.lit(0))
+    words = F.regexp_extract_all(F.lower(before), F.lit(rf"[^\s{_BLANK}]+"), F.lit(0))
     pattern = lambda n: F.when(F.size(words) >= n, F.array_join(F.slice(words, -n, n), " "))
     return F.array_compact(F.array(pattern(1), pattern(2)))
 
@@ -130,8 +151,8 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     `base` holds the well-formed finds, `added` what contexts revealed beside
     them. Null and empty texts have none. Rows that share a doc_id are judged each by its own text.
     """
-    spans = docs.select("doc_id", base_spans(F.col("text")).alias("base"), candidate_spans(F.col("text")).alias("more"))
-    spans = saved(spans.withColumn("more", F.filter("more", lambda m: ~F.exists("base", lambda b: _overlaps(m, b)))), "personal-spans")
+    spans = docs.select("doc_id", "text", base_spans(F.col("text")).alias("base"))
+    spans = saved(spans.select("doc_id", "base", candidate_spans(F.col("text"), F.col("base")).alias("more")), "personal-spans")
     mentions = spans.select(F.explode(F.concat("base", "more")).alias("m")).select("m.kind", "m.value", "m.before")
     found = discover_identifiers(mentions)
     row = F.xxhash64("doc_id", "base", "more")  # rows that agree in all of it get the same finds
@@ -148,21 +169,26 @@ def span_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def masked(text: Column, spans: Column) -> Column:
-    """`text` with each span replaced by its kind in angle brackets; of overlapping spans, all but the first shrink or go."""
-    names = F.array(*[F.lit(f"<{k.upper()}>") for k in KINDS])
+def _replaced(text: Column, spans: Column, fill: Callable[[Column, Column], Column]) -> Column:
+    """`text` with each span replaced by `fill` of its kind and length; of overlapping spans, all but the first shrink or go."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def add(acc: Column, s: Column) -> Column:
         gap = F.substring(text, acc["at"] + 1, F.greatest(F.lit(0), s["start"] - acc["at"]))
-        mask = F.when(s["end"] > acc["at"], F.get(names, s["kind"])).otherwise("")
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.concat(acc["text"], gap, mask).alias("text"))
+        new = F.when(s["end"] > acc["at"], fill(s["kind"], s["end"] - F.greatest(acc["at"], s["start"]))).otherwise("")
+        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.concat(acc["text"], gap, new).alias("text"))
 
     done = F.aggregate(ordered, start, add, lambda acc: F.concat(acc["text"], F.substring(text, acc["at"] + 1, F.length(text))))
     return F.when(F.size(spans) > 0, done).otherwise(text)
 
 
+def masked(text: Column, spans: Column) -> Column:
+    """`text` with each span replaced by its kind in angle brackets."""
+    names = F.array(*[F.lit(f"<{k.upper()}>") for k in KINDS])
+    return _replaced(text, spans, lambda kind, n: F.get(names, kind))
+
+
 def mask_documents(docs: DataFrame) -> DataFrame:
     """`docs` with personal data masked in text, and n_chars (if present) counted anew."""
     added = personal_spans(docs.select("doc_id", "text")).filter(F.size("added") > 0).select("doc_id", F.explode("added").alias("a")).distinct()

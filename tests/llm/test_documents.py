@@ -102,6 +102,16 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert masked[0] == masked[10] == "please call <PHONE> soon" and masked[11] == rows[11][1] and masked[12] is None
 
 
+def test_contexts_reveal_grouped_numbers_and_odd_emails(spark):
+    known = [f"please call +1 555 01{i:02d} 77{i:02d} soon, or mail user{i}@example.org today" for i in range(90)]
+    calls = ["020 7946 0958", "555 123 4567", "(030) 1234567", "030/123 45 67", "[030] 123-4567"]
+    mails = ["anna@intranet", "anna at example dot com", "anna (at) intranet", "jürgen@müller.de"]
+    texts = [*known, *[f"please call {c}. 12 came" for c in calls], *[f"or mail {m}, then" for m in mails], "or mail me at home", "please call 10.0.0.1 020 7946 0958"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in personal_data.mask_documents(rows).orderBy("doc_id").collect()]
+    assert got[90:] == ["please call <PHONE>. 12 came"] * len(calls) + ["or mail <EMAIL>, then"] * len(mails) + ["or mail me at home", "please call <IP> <PHONE>"]
+
+
 def test_fingerprints_are_homomorphic(spark):
     rows = spark.createDataFrame([("one line\ntwo lines", "two lines\none line", "two lines", "one line", None)], "a string, b string, c string, d string, e string")
     f = {c: fingerprints.fingerprint(F.col(c)) for c in "abcde"}
