@@ -3,8 +3,8 @@
 Well-formed emails, IP addresses, card numbers and phone numbers are found by
 pattern. They then serve as seeds of a bootstrapped extraction: the words
 before a seed become lexical patterns, patterns and identifier-like tokens
-form a graph that is scored in rounds, and what trusted
-patterns point to is added as findings of the pattern's kind.
+form a graph that is scored in rounds until nothing new is found, and what
+trusted patterns point to is added as findings of the pattern's kind.
 
 Everything is built-in column functions; offsets count code points.
 """
@@ -80,6 +80,11 @@ def _shape(value: Column) -> Column:
     return F.when(value.rlike(f"^(?:{_EMAIL_LIKE})$"), EMAIL_LIKE).when(value.rlike(r"\p{L}"), ANY).otherwise(NUMBER_LIKE)
 
 
+def _fits(shape: Column, kind: Column) -> Column:
+    """Whether a candidate may be of a kind."""
+    return (shape == ANY) | ((shape == EMAIL_LIKE) == (kind == KINDS.index("email")))
+
+
 def _matches(text: Column, pattern: str, kind: int) -> Column:
     """All valid matches as spans, with the text just before each (back to the last match)."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -119,29 +124,35 @@ def _patterns(before: Column) -> Column:
     return F.array_compact(F.array(pattern(1), pattern(2)))
 
 
-def discover_identifiers(mentions: DataFrame, rounds: int = 3, trust: float = 0.9, support: int = 5) -> DataFrame:
+def discover_identifiers(mentions: DataFrame, trust: float = 0.9, support: int = 5) -> DataFrame:
     """Unseen identifiers: kind and value, for values that trusted patterns point to.
 
-    `mentions` has kind (-1: unknown), value and before. A pattern's score for
-    a kind is the share of its distinct values believed to be of that kind; it
-    is trusted from `trust` on, given `support` distinct values. A value's
-    score is that of its best trusted pattern. Each round lets found values back new patterns.
+    `mentions` has kind (that of a candidate: what it may be), value and before.
+    Seeds are believed fully, found values by their score. A pattern's score for
+    a kind is the share of that kind in all that is believed of its distinct
+    values; unknown values count against it only as far as they outnumber the
+    believed ones. It is trusted from `trust` on, given `support` believed
+    values. A value's score is that of its best trusted pattern. Found values
+    back new patterns, until no round finds any more.
     """
     edges = saved(mentions.filter(F.trim("before") != "").select("kind", F.sha2("value", 256).alias("value"), F.explode(_patterns(F.col("before"))).alias("pattern"))
                   .groupBy("pattern", "value").agg(F.max("kind").alias("seed")), "identifier-graph")
-    found = edges.filter(F.lit(False)).select("value", F.lit(0).alias("kind"), F.lit(0.0).alias("score"))
-    kinds = range(len(KINDS))
-    for _ in range(rounds):
-        known = edges.join(found, "value", "left")
-        belief = [F.sum(F.when(F.col("seed") == k, 1.0).when((F.col("seed") < 0) & (F.col("kind") == k), F.col("score")).otherwise(0.0)) for k in kinds]
-        seeds = F.sum(F.when(F.col("seed") >= 0, 1).otherwise(0))
-        # Values of a pattern that nothing is known of count against it by half: they may be identifiers of the same kind.
-        weight = F.sum(F.when((F.col("seed") < 0) & F.col("kind").isNull(), 0.5).otherwise(1.0))
-        best = F.greatest(*[F.struct((b / weight).alias("score"), F.lit(k).alias("kind")) for k, b in zip(kinds, belief, strict=True)])
-        scored = (known.groupBy("pattern").agg(best.alias("best"), seeds.alias("seeds"))
-                  .filter((F.col("seeds") >= support) & (F.col("best.score") >= trust)))
-        found = saved(edges.filter("seed < 0").join(scored, "pattern").groupBy("value").agg(F.max("best").alias("best"))
-                      .select("value", "best.kind", "best.score"), "identifiers")
+    found, n_found = edges.filter(F.lit(False)).select("value", F.lit(0).alias("kind"), F.lit(0.0).alias("score")), -1
+    kind, weight = F.when(F.col("seed") >= 0, F.col("seed")).otherwise(F.col("kind")), F.when(F.col("seed") >= 0, 1.0).otherwise(F.col("score"))
+    believed = F.sum(F.coalesce(weight, F.lit(0.0)))
+
+    def judged(k: int) -> Column:
+        own = F.sum(F.when(kind == k, weight).otherwise(0.0))
+        unknown = F.sum(F.when(kind.isNull() & _fits(F.col("seed"), F.lit(k)), 1.0).otherwise(0.0))
+        return F.struct(F.try_divide(own, believed + F.greatest(F.lit(0.0), unknown - own)).alias("score"), F.lit(k).alias("kind"), own.alias("support"))
+
+    while (n := found.count()) > n_found:
+        n_found = n
+        scored = (edges.join(found, "value", "left").groupBy("pattern").agg(F.greatest(*map(judged, range(len(KINDS)))).alias("best"))
+                  .filter((F.col("best.support") >= support) & (F.col("best.score") >= trust)))
+        new = (edges.filter("seed < 0").join(scored, "pattern").filter(_fits(F.col("seed"), F.col("best.kind")))
+               .groupBy("value").agg(F.max("best").alias("best")).select("value", "best.kind", "best.score"))
+        found = saved(found.unionByName(new.join(found, "value", "left_anti")), "identifiers")
     return found
 
 

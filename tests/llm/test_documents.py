@@ -112,6 +112,17 @@ def test_contexts_reveal_grouped_numbers_and_odd_emails(spark):
     assert got[90:] == ["please call <PHONE>. 12 came"] * len(calls) + ["or mail <EMAIL>, then"] * len(mails) + ["or mail me at home", "please call <IP> <PHONE>"]
 
 
+def test_found_identifiers_back_new_patterns(spark):
+    number = lambda i: f"020 7946 {1000 + i}"
+    seeds = [(3, f"+1 555 {1000 + i}", "dial ") for i in range(12)]
+    # Each cue shares six numbers with the one before it; only the first has seeds.
+    chain = [(personal_data.NUMBER_LIKE, number(6 * k + i), f"{cue} ") for k, cue in enumerate(["dial", "ring", "phone", "reach", "fax"]) for i in range(12)]
+    other = [(personal_data.NUMBER_LIKE, f"2001 {1000 + i}", "year ") for i in range(10)] + [(personal_data.EMAIL_LIKE, "a@b", "dial ")]
+    mentions = spark.createDataFrame(seeds + chain + other, "kind int, value string, before string")
+    found = personal_data.discover_identifiers(mentions).join(mentions.withColumn("hash", F.sha2("value", 256)).select("hash", F.col("value").alias("text")).distinct(), F.col("hash") == F.col("value"))
+    assert {(r.text, r.kind) for r in found.collect()} == {(v, 3) for _, v, _ in chain}
+
+
 def test_fingerprints_are_homomorphic(spark):
     rows = spark.createDataFrame([("one line\ntwo lines", "two lines\none line", "two lines", "one line", None)], "a string, b string, c string, d string, e string")
     f = {c: fingerprints.fingerprint(F.col(c)) for c in "abcde"}
