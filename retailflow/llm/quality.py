@@ -1,10 +1,12 @@
 """Quality rules for documents, with cutoffs whose false rejections are bounded.
 
 Fixed rules drop very short and very repetitive texts. Further measures get
-their cutoffs from labelled documents: in every stratum, each measure takes
-the strictest cutoff for which the exact (Clopper-Pearson) upper bound on the
-share of good documents rejected stays within the allowed risk. All cutoffs
-tried, in all strata, share the error probability (Bonferroni correction).
+their cutoffs from labelled documents: one fixed sequence of levels tightens
+all measures together, and every stratum takes the last level before the exact
+(Clopper-Pearson) upper bound on the share of good documents that any measure
+rejects first exceeds the allowed risk. As a sequence stops at its first
+failure, only the strata share the error probability (Bonferroni correction):
+with the defaults, a stratum gets cutoffs from about 200 good labels on.
 """
 
 from __future__ import annotations
@@ -25,14 +27,16 @@ SYMBOLS = "#*$%&|<>"
 _SPACES = " \t\n\x0b\x0c\r"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-#: Per measure: its expression, and whether high values are the bad ones. The cutoffs tried are multiples of its step.
-MEASURES: dict[str, tuple[str, float, bool]] = {
-    "symbol_share": ("n_symbols / word_chars", 0.01, True),
-    "repeat_share": ("n_repeat_words / n_words", 0.01, True),
-    "dup_lines_per_100_words": ("100 * n_dup_lines / n_words", 0.25, True),
-    "long_words": ("word_chars / n_words", 0.25, True),
-    "short_words": ("word_chars / n_words", 0.25, False),
+#: Per measure: its expression, and its cutoffs at the first and the last level. High values are the bad ones where cutoffs fall.
+MEASURES: dict[str, tuple[str, float, float]] = {
+    "symbol_share": ("n_symbols / word_chars", 0.25, 0.01),
+    "repeat_share": ("n_repeat_words / n_words", 0.3, 0.2),
+    "dup_lines_per_100_words": ("100 * n_dup_lines / n_words", 10.0, 1.0),
+    "long_words": ("word_chars / n_words", 12.0, 6.0),
+    "short_words": ("word_chars / n_words", 2.0, 4.0),
 }
+#: Levels from loose to strict; each changes a cutoff by the same factor.
+LEVELS = 50
 #: Strata by length: documents of under 100, under 1,000, and more words.
 LENGTHS = (100, 1000)
 
@@ -101,56 +105,51 @@ def upper_bound(rejected: int, good: int, error: float) -> float:
     return high
 
 
-def choose_cutoffs(held_out: pd.DataFrame, risk: float = 0.02, error: float = 0.05) -> pd.DataFrame:
-    """Cutoffs per stratum and measure, from counts of good documents per step.
+def choose_levels(held_out: pd.DataFrame, risk: float = 0.02, error: float = 0.05) -> dict[int, int]:
+    """The strictest safe level per stratum, from counts of good documents per level that first rejects them.
 
-    `held_out` has stratum, measure, step and good (documents). The result has
-    stratum, measure and the last step that is still kept; a measure for which
-    no cutoff is safe is missing. The allowed `risk` of a stratum is divided among the measures.
+    `held_out` has stratum, level (LEVELS: never rejected) and good (documents).
+    A stratum for which no level is safe is missing.
     """
-    tests = max(1, len(held_out))
-    rows = []
-    for (stratum, measure), part in held_out.groupby(["stratum", "measure"]):
-        high_is_bad = MEASURES[measure][2]
-        steps = part.sort_values("step", ascending=not high_is_bad)
-        good, rejected, kept = int(steps.good.sum()), 0, None
-        for step, n in zip(steps.step, steps.good, strict=True):  # from the worst value inwards
-            if upper_bound(rejected, good, error / tests) > risk / len(MEASURES):
+    chosen = {}
+    for stratum, part in held_out.groupby("stratum"):
+        first = np.bincount(part.level, weights=part.good, minlength=LEVELS + 1).astype(int)
+        for level, rejected in enumerate(np.cumsum(first[:LEVELS])):
+            if upper_bound(int(rejected), int(first.sum()), error / (len(LENGTHS) + 1)) > risk:
                 break
-            kept, rejected = int(step), rejected + int(n)
-        if kept is not None:
-            rows.append((int(stratum), measure, kept))
-    return pd.DataFrame(rows, columns=["stratum", "measure", "kept_step"])
+            chosen[int(stratum)] = level
+    return chosen
 
 
 def _stratum() -> Column:
     return sum((F.col("n_words") >= n).cast("int") for n in LENGTHS)
 
 
-def _step(measure: str) -> Column:
-    expression, size, _ = MEASURES[measure]
-    return F.when((F.col("n_words") > 0) & (F.col("word_chars") > 0), F.floor(F.expr(expression) / size)).cast("long")
+def rejecting_level() -> Column:
+    """The first level at which any measure rejects a document with COUNTS; LEVELS if none does."""
+    levels = []
+    for expression, loose, strict in MEASURES.values():
+        value = F.when((F.col("n_words") > 0) & (F.col("word_chars") > 0), F.expr(expression))
+        passed = F.floor(F.log(value / loose) / (log(strict / loose) / (LEVELS - 1)))  # the last level whose cutoff it keeps
+        levels.append(F.when(value > 0, F.greatest(F.lit(0), passed + 1)))
+    return F.least(F.lit(LEVELS), *levels).cast("int")
 
 
-def learn_cutoffs(counts: DataFrame, labels: DataFrame, risk: float = 0.02, error: float = 0.05) -> pd.DataFrame:
-    """Cutoffs from all labelled documents that pass the base rules: `labels` has doc_id and quality (1: good).
+def learn_levels(counts: DataFrame, labels: DataFrame, risk: float = 0.02, error: float = 0.05) -> dict[int, int]:
+    """Levels from all labelled documents that pass the base rules: `labels` has doc_id and quality (1: good).
 
-    Only counts per stratum, measure and step reach the driver.
+    Only counts per stratum and level reach the driver.
     """
     good = labels.filter("quality = 1").select("doc_id").distinct().join(counts.filter(~base_failed()), "doc_id")
-    steps = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), _step(m).alias("step")) for m in MEASURES]))
-    held_out = (good.select(_stratum().alias("stratum"), steps.alias("m")).groupBy("stratum", "m.measure", "m.step")
-                .agg(F.count(F.lit(1)).alias("good")).toPandas().sort_values(["stratum", "measure", "step"]))
-    return choose_cutoffs(held_out, risk, error)
+    held_out = good.groupBy(_stratum().alias("stratum"), rejecting_level().alias("level")).agg(F.count(F.lit(1)).alias("good"))
+    return choose_levels(held_out.toPandas(), risk, error)
 
 
-def within_cutoffs(cutoffs: pd.DataFrame) -> Column:
+def within_levels(levels: dict[int, int]) -> Column:
     """Whether a document with COUNTS passes the cutoffs of its stratum."""
     passes = F.lit(True)
-    for stratum, measure, kept in cutoffs.itertuples(index=False):
-        step = _step(measure)
-        bad = step > kept if MEASURES[measure][2] else step < kept
-        passes = passes & ~((_stratum() == stratum) & F.coalesce(bad, F.lit(False)))
+    for stratum, level in levels.items():
+        passes = passes & ((_stratum() != stratum) | (rejecting_level() > level))
     return passes
 
 
@@ -161,8 +160,8 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, risk: float = 0.02,
     labels no cutoff is safe, so only the base rules decide.
     """
     counts = saved(docs.select("doc_id", quality_counts("text").alias("c")).select("doc_id", "c.*"), "quality-counts")
-    cutoffs = learn_cutoffs(counts, labels, risk, error)
-    return counts.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & within_cutoffs(cutoffs))
+    levels = learn_levels(counts, labels, risk, error)
+    return counts.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & within_levels(levels))
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -224,6 +225,21 @@ def test_quality_cutoffs_bound_false_rejections(spark):
     assert not any(k for i, k in kept.items() if i % 50 == 49)
 
 
+def test_quality_cutoffs_need_few_labels(spark):
+    # Made-up junk: symbols after every third word. Each stratum has 216 good labels.
+    junk = lambda text: " ".join(w + "$$$" * (i % 3 == 0) for i, w in enumerate(text.split()))
+    rows = [(i, junk(prose(i, n)) if i % 5 == 4 else prose(i, n)) for i, n in enumerate([60, 200] * 270)]
+    labels = spark.createDataFrame([(i, int(i % 5 != 4)) for i, _ in rows], "doc_id long, quality int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in quality.apply_quality_rules(docs, labels).filter("kept").collect()} == {i for i, _ in rows if i % 5 != 4}
+
+
+def test_quality_levels_bound_the_joint_risk():
+    counts = lambda *rows: pd.DataFrame(rows, columns=["stratum", "level", "good"])
+    assert quality.choose_levels(counts((0, quality.LEVELS, 210), (1, quality.LEVELS, 190))) == {0: quality.LEVELS - 1}
+    assert quality.choose_levels(counts((2, 7, 1), (2, 9, 20), (2, quality.LEVELS, 979))) == {2: 8}
+
+
 def test_packing_is_gapless_and_tight(spark, docs, empty):
     from tokenizers import Tokenizer
 
