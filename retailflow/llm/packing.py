@@ -139,22 +139,21 @@ def dominating_sets(counts: np.ndarray) -> list[PackedSet]:
 
 
 def best_fit(counts: np.ndarray) -> list[PackedSet]:
-    """Pack all of `counts`, longest first: each sequence is filled with the longest item that still fits."""
-    capacity, found = len(counts) - 1, []
+    """Pack all of `counts`, longest first: each item goes to the open sequence with the least room that suffices."""
+    capacity = len(counts) - 1
+    by_room: list[list[PackedSet]] = [[] for _ in counts]
     for a in range(capacity, 0, -1):
-        while counts[a]:
-            lengths, left, others = [a], capacity - a, counts.copy()
-            others[a] -= 1
-            while left and len(fitting := np.flatnonzero(others[:left + 1])):
-                b = int(fitting[-1])
-                lengths.append(b)
-                others[b] -= 1
-                left -= b
-            kinds, uses = np.unique(lengths, return_counts=True)
-            times = int((counts[kinds] // uses).min())
-            counts[kinds] -= uses * times
-            found.append(PackedSet(lengths, times))
-    return found
+        left = int(counts[a])
+        while left:
+            room = next((r for r in range(a, capacity) if by_room[r]), capacity)
+            part = by_room[room].pop() if by_room[room] else PackedSet([], left)
+            each = min(room // a, left)  # a sequence just added to has the least room, so it takes items until none fits
+            times = min(part.times, left // each)
+            if part.lengths and times < part.times:
+                by_room[room].append(PackedSet(part.lengths, part.times - times))
+            by_room[room - each * a].append(PackedSet(part.lengths + [a] * each, times))
+            left -= each * times
+    return [part for parts in by_room for part in parts]
 
 
 def packing_plan(counts: np.ndarray) -> pd.DataFrame:

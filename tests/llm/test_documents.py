@@ -260,6 +260,20 @@ def test_packing_is_gapless_and_tight(spark, docs, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_items_go_where_they_fit_best():
+    for seed in range(20):
+        items = sorted(map(int, np.random.default_rng(seed).integers(1, 31, 200)), reverse=True)
+        want = []
+        for a in items:
+            best = min((s for s in want if sum(s) + a <= 30), key=lambda s: 30 - sum(s), default=None)
+            if best is None:
+                want.append(best := [])
+            best.append(a)
+        got = packing.best_fit(np.bincount(items, minlength=31))
+        assert sum(p.times for p in got) == len(want)
+        assert sorted(sum(p.lengths) for p in got for _ in range(p.times)) == sorted(map(sum, want))
+
+
 def test_packing_plan_is_near_the_bound():
     counts = np.bincount(np.random.default_rng(1).integers(1, 1025, 20000), minlength=1025)
     plan = packing.packing_plan(counts)
