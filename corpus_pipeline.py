@@ -25,9 +25,15 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest doc_id, of each class of similar ones."""
-    kept = saved(ngram_classes(docs).filter("doc_id = class_id").select("doc_id"), "kept-documents")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each class of similar ones: that with the smallest doc_id, or one without if none has any.
+
+    Rows count each by itself, also if they share a doc_id or have none.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    classes = ngram_classes(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "class_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).getField("_row")
+    kept = saved(rows.select("doc_id", "_row").join(classes, "_row").groupBy("class_id").agg(first.alias("_row")).select("_row"), "kept-documents")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -202,9 +202,10 @@ def masked(text: Column, spans: Column) -> Column:
 
 def mask_documents(docs: DataFrame) -> DataFrame:
     """`docs` with personal data masked in text, and n_chars (if present) counted anew."""
-    added = personal_spans(docs.select("doc_id", "text")).filter(F.size("added") > 0).select("doc_id", F.explode("added").alias("a")).distinct()
-    added = saved(added.groupBy("doc_id").agg(F.collect_list("a").alias("_added")), "added-spans")
-    out = docs.join(added, "doc_id", "left")
+    key = F.sha2("text", 256)  # equal texts have equal finds, and a doc_id may be missing or shared
+    added = personal_spans(docs.select(key.alias("doc_id"), "text")).filter(F.size("added") > 0).select(F.col("doc_id").alias("_key"), F.explode("added").alias("a")).distinct()
+    added = saved(added.groupBy("_key").agg(F.collect_list("a").alias("_added")), "added-spans")
+    out = docs.withColumn("_key", key).join(added, "_key", "left")
     spans = F.concat(base_spans(F.col("text")), F.coalesce("_added", F.array().cast(f"array<{_SPAN}>")))
     out = out.withColumn("text", masked(F.col("text"), spans))
     if "n_chars" in docs.columns:
