@@ -51,7 +51,10 @@ def consolidate(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     The quarantine names each line's source, reason and origin (partition and
     offset, or file and line number). Raises if a line of a source is in neither.
     """
-    messages = dedup_resent_messages(spark, data_dir)
+    once = work_dir(spark, "messages-once")
+    deduplicated = dedup_resent_messages(spark, data_dir)
+    deduplicated.write.parquet(once)
+    messages = spark.read.schema(deduplicated.schema).parquet(once)
     judged = (_judged_lines(spark, data_dir).unionByName(_judged_messages(messages)).unionByName(_judged_exports(spark, data_dir))
               .withColumns({"InvoiceDateParsed": invoice_time(strict=False), "TotalAmount": line_total()}))
     judged = judged.withColumn("reason", F.coalesce("reason", F.when(F.col("InvoiceDateParsed").isNull(), F.lit("bad_date"))))

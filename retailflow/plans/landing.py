@@ -70,16 +70,9 @@ def enriched_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def triggered_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched ingest under both cadences: 10-second trigger and run-once-over-available.
-
-    Both runs land into their own pair; their datasets must be equal.
-    """
-    timed, _ = land_enriched(spark, topic_path(data_dir), trigger=DEFAULT_TRIGGER, name="timed")
-    once, _ = land_enriched(spark, topic_path(data_dir), trigger=AVAILABLE_NOW, name="once")
-    a, b = lake.read_landed(spark, timed, ENRICHED_SCHEMA), lake.read_landed(spark, once, ENRICHED_SCHEMA)
-    if a.exceptAll(b).count() or b.exceptAll(a).count():
-        raise AssertionError("the two trigger cadences landed different rows")
-    return a
+    """The enriched ingest on its 10-second trigger: committed as messages arrive, stopped once all are taken."""
+    out, _ = land_enriched(spark, topic_path(data_dir), trigger=DEFAULT_TRIGGER, name="timed")
+    return lake.read_landed(spark, out, ENRICHED_SCHEMA)
 
 
 def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,12 +183,14 @@ def publish_stream(spark: SparkSession, exports: str, table: str, files_per_batc
 
     The export lines are read as a file stream (`files_per_batch` files per
     micro-batch). Each micro-batch is parsed with the headers of the whole
-    export table, normalized, encoded and appended to the message table, and
-    the running total is logged.
+    export table, which are read once and saved, normalized, encoded and
+    appended to the message table, and the running total is logged.
     """
     everything = spark.read.parquet(exports)
-    headers = everything.filter(F.col("line_no") == 0)
-    width = header_width(everything)
+    saved = work_dir(spark, "export-headers")
+    everything.filter(F.col("line_no") == 0).write.parquet(saved)
+    headers = spark.read.schema(everything.schema).parquet(saved)
+    width = header_width(headers)
     running: list[int] = []
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from retailflow.operators import ordered
-from retailflow.plans import analytics, baskets, sketches, topic
+from retailflow.plans import analytics, baskets, prices, sketches, topic
 
-TABLES = ("invoice_lines", "invoice_messages", "stream_positions")
+TABLES = ("invoice_lines", "invoice_messages", "stream_positions", "account_lines")
 
 
 def _norm(v):
@@ -46,6 +46,7 @@ CASES = [
     (topic.consumer_lag, topic.CONSUMER_LAG_SQL),
     (topic.resend_report, topic.RESEND_REPORT_SQL),
     (topic.publish_rate_per_minute, topic.PUBLISH_RATE_PER_MINUTE_SQL),
+    (prices.price_at_sale, prices.PRICE_AT_SALE_SQL),
     (baskets.product_pair_counts, baskets.PRODUCT_PAIR_COUNTS_SQL),
 ]
 
