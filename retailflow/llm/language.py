@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.llm.tables import table
+from retailflow.llm.tables import small_batches, table
 
 BITS = 15
 UNDETERMINED = "und"
@@ -84,7 +84,7 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
         found = np.flatnonzero(seen)
         yield pd.DataFrame({"gram": np.append(found, -1), "docs": np.append(seen[found], rows)})
 
-    sums = docs.select("text").mapInPandas(count, "gram long, docs long").groupBy("gram").agg(F.sum("docs").alias("docs")).toPandas()
+    sums = small_batches(docs).select("text").mapInPandas(count, "gram long, docs long").groupBy("gram").agg(F.sum("docs").alias("docs")).toPandas()
     out = np.zeros(1 << BITS, dtype=np.int64)
     grams = sums[sums.gram >= 0]
     out[grams.gram.to_numpy()] = grams.docs.to_numpy()
@@ -156,7 +156,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in texts:
             yield pd.DataFrame([model.predict(t) for t in batch], columns=["lang_pred", "score"])
 
-    out = docs.withColumn("_language", predict("text"))
+    out = small_batches(docs).withColumn("_language", predict("text"))
     return out.withColumn("lang_pred", F.col("_language.lang_pred")).withColumn("score", F.col("_language.score")).drop("_language")
 
 

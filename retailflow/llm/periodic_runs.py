@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailflow.llm.tables import small_batches
+
 MIN_WORDS = 6
 MIN_PERIODS = 4
 #: Text bytes whose words are compared at a time; a longer text is taken alone.
@@ -114,5 +116,5 @@ def collapse_runs(docs: DataFrame, *keep: str) -> DataFrame:
                     part, size = [], 0
             yield pd.DataFrame([*rows, *_collapsed(part)], columns=["runs", "collapsed"])
 
-    found = docs.select(*keep, collapse("text").alias("_found"))
+    found = small_batches(docs).select(*keep, collapse("text").alias("_found"))
     return found.select(*keep, "_found.runs", "_found.collapsed")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from retailflow.llm.tables import saved, table
+from retailflow.llm.tables import saved, small_batches, table
 
 MIN_COUNT = 10
 TOP = 2000
@@ -33,9 +33,9 @@ _SEPARATORS = b".,;:!?\n\x0b\x0c\r"
 #: Lower-cases A-Z, turns separators of pieces into full stops and tabs into blanks.
 _READ = bytes(ord(".") if c in _SEPARATORS else ord(" ") if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
 #: Text bytes whose phrases are counted at a time.
-_PART_BYTES = 16_000_000
+_PART_BYTES = 8_000_000
 _SLICE = 1 << 20
-_COUNTS = "lang string, words int, phrase string, n long"
+_COUNTS = "lang string, phrase string, n long"
 
 
 class Numbers(dict):
@@ -75,7 +75,7 @@ def _numbered(text: bytes, numbers: Numbers) -> Iterator[np.ndarray]:
         end = text.find(b" ", at + _SLICE)
         end = len(text) if end < 0 else end
         words = text[at:end].replace(b".", b" . ").split()
-        yield np.fromiter(map(numbers.__getitem__, words), dtype=np.int64, count=len(words))
+        yield np.fromiter(map(numbers.__getitem__, words), dtype=np.int32, count=len(words))
         at = end
 
 
@@ -89,21 +89,20 @@ def _phrase_rows(lang: str, text: bytes, proposed: np.ndarray | None, counted: n
     Without `proposed`, all words and pairs. Words come with the first pass only, and so does their total, as the empty phrase.
     """
     numbers = Numbers()
-    seq = np.concatenate([[0], *_numbered(text.translate(_READ), numbers), [0]])
+    seq = np.concatenate([np.zeros(1, dtype=np.int32), *_numbered(text.translate(_READ), numbers)])
     words, size = list(numbers), len(numbers)
     spelled, hashes = pa.array([w.decode("utf-8", "replace") for w in words]), _word_hashes(lang, words)
 
-    def rows(n: int, count: np.ndarray, *parts: np.ndarray) -> pa.RecordBatch:
+    def rows(count: np.ndarray, *parts: np.ndarray) -> pa.RecordBatch:
         texts = [spelled.take(pa.array(p)) for p in parts]
         phrase = texts[0] if len(texts) == 1 else pc.binary_join_element_wise(*texts, " ")
-        return pa.RecordBatch.from_arrays([pa.repeat(lang, len(count)), pa.repeat(pa.scalar(n, pa.int32()), len(count)), phrase, pa.array(count)],
-                                          names=["lang", "words", "phrase", "n"])
+        return pa.RecordBatch.from_arrays([pa.repeat(lang, len(count)), phrase, pa.array(count)], names=["lang", "phrase", "n"])
 
     inside = seq > 0
     if counted is None:
         found, n = _tally(seq[inside])
-        yield rows(1, n, found)
-        yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([0], pa.int32()), pa.array([""]), pa.array([int(n.sum())])], names=["lang", "words", "phrase", "n"])
+        yield rows(n, found)
+        yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([""]), pa.array([int(n.sum())])], names=["lang", "phrase", "n"])
     pair = inside[:-1] & inside[1:]
     admitted = pair
     if proposed is not None:
@@ -112,21 +111,21 @@ def _phrase_rows(lang: str, text: bytes, proposed: np.ndarray | None, counted: n
     if counted is not None:
         known = _has(counted, hashes)[seq]
         admitted = admitted & ~(known[:-1] & known[1:])
-    found, n = _tally(seq[:-1][admitted] * size + seq[1:][admitted])
-    yield rows(2, n, found // size, found % size)
+    found, n = _tally(seq[:-1][admitted].astype(np.int64) * size + seq[1:][admitted])
+    yield rows(n, found // size, found % size)
     if proposed is None:
         return
-    at = np.flatnonzero(pair[:-1] & pair[1:])
     pairs = _pair_hashes(hashes[seq[:-1]], hashes[seq[1:]])
-    known = _has(proposed, pairs)
-    admitted = known[at] & known[at + 1]
+    known = _has(proposed, pairs) & pair
+    admitted = known[:-1] & known[1:]
     if counted is not None:
         known = _has(counted, pairs)
-        admitted &= ~(known[at] & known[at + 1])
-    at = at[admitted]
-    first, code = np.unique(seq[at] * size + seq[at + 1], return_inverse=True)
+        admitted &= ~(known[:-1] & known[1:])
+    at = np.flatnonzero(admitted)
+    del pairs, known, admitted
+    first, code = np.unique(seq[at].astype(np.int64) * size + seq[at + 1], return_inverse=True)
     found, n = _tally(code * size + seq[at + 2])
-    yield rows(3, n, first[found // size] // size, first[found // size] % size, found % size)
+    yield rows(n, first[found // size] // size, first[found // size] % size, found % size)
 
 
 def count_phrases(docs: DataFrame, proposed: np.ndarray | None, counted: np.ndarray | None = None) -> DataFrame:
@@ -145,7 +144,9 @@ def count_phrases(docs: DataFrame, proposed: np.ndarray | None, counted: np.ndar
             for lang, texts in parts.items():
                 yield from _phrase_rows(lang, b"\n".join(texts), proposed, counted)
 
-    return docs.select("lang", "text").mapInArrow(count, _COUNTS).groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+    counts = small_batches(docs).select("lang", "text").mapInArrow(count, _COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    blanks = F.length("phrase") - F.length(F.replace("phrase", F.lit(" "), F.lit("")))
+    return counts.select("lang", F.when(F.col("phrase") == "", 0).otherwise(blanks + 1).alias("words"), "phrase", "n")
 
 
 def phrase_bitmap(phrases: DataFrame) -> np.ndarray:
@@ -176,7 +177,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, sample: float
     proposal = count_phrases(docs.sample(sample, seed=1), None).filter(F.col("n") >= max(2, round(sample * min_count)))
     counted, proposed, found = None, phrase_bitmap(proposal), None
     while True:
-        new = saved(count_phrases(docs, proposed, counted).filter((F.col("n") >= min_count) | (F.col("words") == 0)), "phrase-counts")
+        new = saved(count_phrases(docs, proposed, counted).filter((F.col("n") >= min_count) | (F.col("phrase") == "")), "phrase-counts")
         found = new if found is None else found.unionAll(new)
         wider = proposed | phrase_bitmap(new)
         if (wider == proposed).all():

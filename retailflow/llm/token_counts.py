@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.llm.tables import saved, table
+from retailflow.llm.tables import saved, small_batches, table
 
 VOCABULARY = "byte_bpe_50k.json"
 CHUNK = 32_768
@@ -125,7 +125,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, chunk: int = CHUNK, overl
     cut, and its special tokens are recognised in texts. Null and empty texts
     have none. Rows count each by itself, also if they repeat or lack a doc_id.
     """
-    rows = docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    rows = small_batches(docs).select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     is_long = F.coalesce(F.length("text"), F.lit(0)) > chunk
     short = rows.filter(~is_long).select("doc_id", "n_bytes", token_count(tokenizer_file)("text").alias("n_tokens"))
     long = saved(rows.filter(is_long).withColumn("row", F.monotonically_increasing_id()), "long-texts")
