@@ -25,29 +25,39 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retailflow.llm.tables import saved, table
+from retailflow.llm.tables import saved, small_batches, table
 
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
 VOCABULARY = "byte_bpe_50k.tiktoken"
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Text that the tokenizer reads as one token, and its id.
+_SPECIAL, _SPECIAL_ID = "<|endoftext|>", 50256
 _SPACE = "\t-\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000\u2000-\u200a"
 _RUNS = re.compile(f"[{_SPACE}]{{2}}")
 
 
+@lru_cache(maxsize=1)
+def _encoding(path: str):
+    """The vocabulary, read once per Python worker, which serves many tasks."""
+    import tiktoken
+
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 class TokenBytes(dict):
     """Token ids of words, as little-endian 32-bit numbers, remembered for the first `size` different words.
 
     No token of the vocabulary spans the place between a word and a single
-    white space after it, so words can be tokenized one by one.
+    white space after it, so words can be tokenized one by one. Each task has
+    its own, so that workers keep no words once it is done.
     """
 
     def __init__(self, path: str, size: int = 200_000):
-        import tiktoken
-
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encode = tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        super().__init__()
+        self._encode = _encoding(path).encode_ordinary
         self._size = size
 
     def _ids(self, text: str) -> bytes:
@@ -63,18 +73,14 @@ class TokenBytes(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if _SPECIAL in text:
+            return _SPECIAL_ID.to_bytes(4, "little").join(map(self.encode, text.split(_SPECIAL)))
         if _RUNS.search(text):
             return self._ids(text)
         first, *words = text.replace("\n", " \n").split(" ")
         return self._ids(first) + b"".join(map(self.__getitem__, words))
 
 
-@lru_cache(maxsize=1)
-def _token_bytes(path: str) -> TokenBytes:
-    """One per Python worker, which serves many tasks."""
-    return TokenBytes(path)
-
-
 def tokenized_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY) -> DataFrame:
     """doc_id, piece, start, length and ids_crc32 of the token pieces of every row of `docs` (doc_id, text).
 
@@ -84,7 +90,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACI
     path = os.path.join(tokenizer_dir, VOCABULARY)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, end = _token_bytes(path), np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
+        tokens, end = TokenBytes(path), np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
@@ -97,7 +103,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACI
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     # As text, ids stay exact in pandas, also beside nulls.
-    pieces = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(cut, "doc_id string, piece int, start long, length long, ids_crc32 long")
+    pieces = small_batches(docs).select(F.col("doc_id").cast("string"), "text").mapInPandas(cut, "doc_id string, piece int, start long, length long, ids_crc32 long")
     return pieces.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
