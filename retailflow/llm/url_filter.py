@@ -1,7 +1,9 @@
 """Filter pages by URL: an explicit rule list, then a model of spam-like addresses.
 
 The model is a logistic regression on hashed character n-grams of host and
-path, trained from a small table of labelled URLs.
+path, trained from a small table of labelled URLs. Its bias is set and not
+learned: such a table holds far more spam than the web does, and what the model
+knows nothing about is to be allowed.
 """
 
 from __future__ import annotations
@@ -22,34 +24,36 @@ BUCKETS = 1 << 14
 CRAWL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"),
                ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 
-#: Made-up examples of addresses that a crawl should skip, and of ordinary ones.
+#: Probability of spam of an address of which the model knows nothing.
+PRIOR = 0.1
+
+#: Made-up addresses that a crawl should skip. Their hosts are reserved for examples.
 SPAM_URLS = """
-http://www.cheap-pills.example.com/en/12 https://cheap-meds-online.example.net/buy http://pills-discount.example.org/order
-https://spam-farm.example.org/en/7 http://link-farm.example.com/links/page9 https://seo-spam.example.net/backlinks
-http://casino-bonus.example.com/slots https://online-casino.example.org/free-spins http://poker-win.example.net/jackpot
-https://free-download-crack.example.com/keygen http://warez-crack.example.net/serial https://torrent-free.example.org/full-movie
-http://adult-xxx.example.com/cams https://hot-porn.example.net/video http://xxx-dating.example.org/girls
-https://fast-loans.example.com/payday http://payday-loan.example.net/apply https://credit-repair-cheap.example.org/now
-http://replica-watches.example.com/rolex https://fake-bags-outlet.example.net/sale http://cheap-viagra.example.org/pills
-https://win-prize.example.com/claim http://free-iphone-winner.example.net/click https://click-here-now.example.org/offer
-http://get-rich-quick.example.com/crypto https://bitcoin-doubler.example.net/invest http://buy-followers.example.org/cheap
-http://ads.example.com/banner https://ad-server.example.net/click http://track-ads.example.org/pixel https://ads-network.example.com/popup
-http://live-casino.example.com/roulette https://casino-club.example.net/bet http://big-casino.example.org/en/5 https://bet-win.example.com/en/9
-https://miracle-diet-pills.example.com/weight-loss http://clickbait-farm.example.net/shock https://spam-blog.example.org/feed
+http://buy-viagra-online.example/cheap/pills https://discount-pharmacy.example/no-prescription http://weight-loss-pills.example/order-now
+https://generic-cialis.example/buy http://cheap-meds.example/tablets https://miracle-diet.example/fat-burner http://steroids-shop.example/cheap
+https://casino-bonus.example/free-spins http://online-casino-slots.example/jackpot https://poker-win.example/bonus-code http://bet-now.example/betting/odds
+https://roulette-club.example/play http://lucky-slots.example/casino https://lottery-winner.example/claim-prize http://sports-betting.example/bonus
+https://xxx-videos.example/porn http://hot-girls-cams.example/adult https://free-porn.example/sex http://adult-dating.example/hookup https://nude-cams.example/live-sex
+http://payday-loans.example/fast-cash https://instant-loan.example/no-credit-check http://debt-relief.example/apply-now https://bad-credit-loans.example/cash
+http://replica-watches.example/rolex https://fake-handbags.example/louis-outlet http://cheap-jerseys.example/wholesale https://designer-outlet-sale.example/cheap
+https://free-iphone.example/winner http://click-here-win.example/prize https://gift-card-generator.example/free http://you-won.example/claim-now
+http://crack-keygen.example/download https://warez-torrents.example/full-version-free http://serial-keys.example/crack https://free-movies-download.example/torrent
+https://get-rich-quick.example/make-money http://bitcoin-doubler.example/invest https://forex-signals.example/profit http://earn-cash-online.example/work-from-home
+http://buy-followers.example/instagram-likes https://cheap-backlinks.example/seo-links http://link-farm.example/links/page9 https://seo-spam-network.example/backlinks
+http://adserver-popup.example/banner https://click-tracker.example/ads/pixel http://popunder-ads.example/redirect https://spam-blog.example/auto-posts
 """.split()
+#: Ordinary addresses: public institutions, reference works, news, shops and code, and made-up private sites.
 ORDINARY_URLS = """
-http://example.com/en/825?page=2 https://example.org/en/25#top https://www.example.com/fr/685 http://m.example.org/de/676
-https://blog.garden.example.com/en/853/ http://blog.river.example.org/es/960 https://m.north.example.com/en/474.html
-https://thering.example.com/en/671?utm_source=feed http://hatter.example.org/en/369 https://news.example.com/en/533/
-https://library.example.org/catalog/12 http://university.example.com/research/papers https://docs.example.org/guide/install.html
-http://museum.example.com/fr/visit https://weather.example.org/de/today http://recipes.example.com/es/soup
-https://www.school.example.com/en/calendar http://blog.theatre.example.org/en/148.html https://city.example.com/council/minutes
-http://forum.example.org/thread/88 https://science.example.com/articles/physics http://history.example.org/en/777?page=2
-https://m.health.example.com/en/advice http://sport.example.com/de/results https://travel.example.org/fr/414
-http://thewin.example.com/en/328/ https://ththan.example.org/es/874#top http://therand.example.com/fr/65.html
-https://wiki.example.org/page/Spark http://code.example.com/project/readme https://music.example.org/en/concerts
-http://books.example.com/review/17 https://radio.example.com/en/live http://blog.kitchen.example.org/de/925
-https://erther.example.com/en/680 http://tionble.example.org/en/171
+https://www.loc.gov/collections/ https://www.gutenberg.org/ebooks/84 https://archive.org/details/texts https://www.who.int/news-room/fact-sheets
+https://www.weather.gov/forecast https://www.nps.gov/yell/planyourvisit https://www.bnf.fr/fr/collections https://www.bundestag.de/dokumente https://www.boe.es/diario
+https://www.ox.ac.uk/admissions/undergraduate https://www.mit.edu/research/ https://www.ethz.ch/en/studies.html https://www.uni-heidelberg.de/de/studium
+https://www.nature.com/articles https://arxiv.org/abs/1706.03762 https://pubmed.ncbi.nlm.nih.gov/advanced https://www.jstor.org/journals https://plos.org/publish
+https://www.theguardian.com/world/europe https://www.lemonde.fr/culture https://www.spiegel.de/politik https://elpais.com/economia https://www.reuters.com/markets
+https://docs.python.org/3/library/re.html https://spark.apache.org/docs/latest https://www.postgresql.org/docs https://stackoverflow.com/questions https://www.kernel.org/doc
+https://www.ikea.com/products/tables https://www.lego.com/themes https://www.imdb.com/title https://www.nationalgeographic.com/animals https://www.metmuseum.org/art
+https://garden-notes.example/2019/05/tomatoes http://village-school.example/calendar https://anna-bakes.example/recipes/bread http://city-library.example/opening-hours
+https://old-maps.example/archive/1850 http://bird-watching.example/blog/owls https://chess-club.example/results http://river-walks.example/routes/north
+https://family-doctor.example/appointments http://folk-music.example/concerts https://physics-notes.example/lectures/optics http://local-history.example/page/12
 """.split()
 
 
@@ -72,32 +76,40 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
 
 
 def url_features(host: str, path: str) -> np.ndarray:
-    """Buckets of the distinct character 3- to 5-grams of host and path; the two never share a gram."""
-    found = set()
-    for part, text in (("h", f"^{host}$"), ("p", f"^{path}$")):
+    """Buckets of the distinct character 3- to 5-grams of host and path; the two never share a gram.
+
+    A leading "www." and the host's last label (com, org) say nothing about a site and are left out.
+    """
+    site, found = host.removeprefix("www."), set()
+    for part, text in (("h", f"^{site.rpartition('.')[0] or site}$"), ("p", f"^{path}$")):
         for n in (3, 4, 5):
             found.update(crc32((part + text[i:i + n]).encode("utf-8", "replace")) % BUCKETS for i in range(len(text) - n + 1))
     return np.fromiter(sorted(found), dtype=np.int64, count=len(found))
 
 
 def train_url_model(hosts: Sequence[str], paths: Sequence[str], spam: Sequence[int], epochs: int = 1000,
-                    rate: float = 5.0, penalty: float = 1e-4) -> np.ndarray:
-    """Weights of the n-gram buckets, and the bias last. Gradient descent from zero, so reruns agree."""
+                    rate: float = 20.0, penalty: float = 1e-5, prior: float = PRIOR) -> np.ndarray:
+    """Weights of the n-gram buckets, and the bias last. Gradient descent from zero, so reruns agree.
+
+    Grams without a weight add nothing, so an unknown address gets the `prior`.
+    """
     rows = [url_features(h, p) for h, p in zip(hosts, paths, strict=True)]
-    used = np.unique(np.concatenate([*rows, [BUCKETS]])).astype(np.int64)
+    used = np.unique(np.concatenate([np.empty(0, dtype=np.int64), *rows]))
     x = np.zeros((len(rows), len(used)))
     for i, found in enumerate(rows):
         x[i, np.searchsorted(used, found)] = 1 / np.sqrt(max(1, len(found)))
-    x[:, -1] = 1
-    y, w = np.asarray(spam, dtype=float), np.zeros(len(used))
+    y, w, bias = np.asarray(spam, dtype=float), np.zeros(len(used)), float(np.log(prior / (1 - prior)))
     for _ in range(epochs):
-        w -= rate * (x.T @ (1 / (1 + np.exp(-x @ w)) - y) / max(1, len(y)) + penalty * w)
+        w -= rate * (x.T @ (1 / (1 + np.exp(-x @ w - bias)) - y) / max(1, len(y)) + penalty * w)
     out = np.zeros(BUCKETS + 1)
-    out[used] = w
+    out[used], out[-1] = w, bias
     return out
 
 
 def spam_probability(host: str, path: str, weights: np.ndarray) -> float:
+    """Without a host there is nothing to judge, and the probability is 0."""
+    if not host:
+        return 0.0
     found = url_features(host, path)
     return float(1 / (1 + np.exp(-(weights[found].sum() / np.sqrt(max(1, len(found))) + weights[-1]))))
 
@@ -112,7 +124,8 @@ def filter_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str
     """Judge every row of `pages` by its url: adds host, path, rule, spam_score and verdict.
 
     A fitting rule decides; else the model blocks at `threshold` and above.
-    Null urls and those without `://` have an empty host and path. `labelled`
+    Null urls and those without `://` have an empty host and path, and are
+    allowed, as no rule fits them and the model has nothing to judge. `labelled`
     (url, spam) is small by purpose: more than `max_labelled` rows are an error.
     Columns of `pages` with the names added here are replaced.
     """
