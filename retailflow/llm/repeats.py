@@ -8,7 +8,10 @@ as a whole, and only where different phrases share a trigger are their
 strings put in order and compared.
 
 Texts stay in numbered parts; between the steps travel packed arrays of hashes
-and positions. Parts and buckets grow in number with the text, not in size.
+and positions. Parts and buckets grow in number with the text, not in size,
+unless a passage such as a footer stands in a large share of all documents. A
+sample finds the buckets that would overflow. The strings of their phrases are
+rows of their own, whose smallest document Spark finds with its own aggregation.
 """
 
 from __future__ import annotations
@@ -20,13 +23,18 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.llm.tables import saved, table
+from retailflow.llm.tables import saved, small_batches, table
 
 LENGTH = 50
 #: Bytes that a trigger's rolling hash covers.
 TRIGGER = 16
 #: Text bytes per part and per bucket of triggers.
 PART_BYTES = 16_000_000
+#: A bucket overflows from this many times the average on; the sample that tells has this many bytes of text.
+HOT = 4
+SAMPLE_BYTES = 32_000_000
+#: Phrases that a bucket must have in the sample, as small numbers say little.
+_HOT_LEAST = 1000
 _BASE = 0x9E3779B97F4A7C15
 _CHUNK = 1 << 17
 _SHORT = np.uint64((1 << 40) - 1)  # hashes travel as five bytes; their bucket tells them apart further
@@ -119,7 +127,48 @@ def _encoded(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
-def _send_phrases(batches, buckets: int, length: int):
+def _bucket(triggers: np.ndarray, buckets: int) -> np.ndarray:
+    return ((triggers >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
+
+
+def hot_buckets(docs: DataFrame, size: int, buckets: int, length: int = LENGTH) -> np.ndarray:
+    """Which buckets hold far more phrases than others, judged by a sample of `docs` with `size` bytes of text."""
+
+    def count(batches):
+        for batch in batches:
+            found = [_bucket(parse_phrases(_encoded(t), length)[0], buckets) for t in batch["text"]]
+            bucket, n = np.unique(np.concatenate([np.empty(0, dtype=np.int64), *found]), return_counts=True)
+            yield pd.DataFrame({"bucket": bucket, "n": n})
+
+    counts = (small_batches(docs).sample(min(1.0, SAMPLE_BYTES / max(size, 1)), seed=1).select("text").mapInPandas(count, "bucket long, n long")
+              .groupBy("bucket").agg(F.sum("n").alias("n")))
+    counts = saved(counts, "bucket-sizes")
+    least = max(_HOT_LEAST, HOT * (counts.agg(F.sum("n")).first()[0] or 0) / buckets)
+    hot = np.zeros(buckets, dtype=bool)
+    hot[[r.bucket for r in counts.filter(F.col("n") >= least).select("bucket").collect()]] = True  # one in HOT buckets at most
+    return hot
+
+
+def _hot_strings(batches, hot: np.ndarray, length: int):
+    """Every string of the phrases in hot buckets, as a row."""
+    for batch in batches:
+        for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
+            data = _encoded(text)
+            triggers, _, begins, ends = parse_phrases(data, length)
+            on = hot[_bucket(triggers, len(hot))]
+            if on.any():
+                at = np.concatenate([np.arange(b, e - length + 1) for b, e in zip(begins[on], ends[on], strict=True)])
+                yield pd.DataFrame({"string": rolling_hashes(data, length)[at].view(np.int64), "doc_id": doc, "at": at})
+
+
+def _packed_spans(batches, parts: int, length: int):
+    for batch in batches:
+        docs, at = batch["doc_id"].to_numpy(np.int64), batch["at"].to_numpy(np.int64)
+        rows = [(part, docs[i].tobytes(), at[i].tobytes(), (at[i] + length).tobytes()) for part, i in _grouped(docs % parts)]
+        yield pd.DataFrame(rows, columns=[c.split()[0] for c in _SPANS.split(", ")])
+
+
+def _send_phrases(batches, hot: np.ndarray, length: int):
     for batch in batches:
         found = [parse_phrases(_encoded(t), length)[:2] for t in batch["text"]]
         sizes = [len(t) for t, _ in found]
@@ -127,7 +176,9 @@ def _send_phrases(batches, buckets: int, length: int):
             continue
         triggers, phrases = (np.concatenate(x) for x in zip(*found, strict=True))
         docs, rows = np.repeat(batch["doc_id"].to_numpy(np.int64), sizes), []
-        for bucket, at in _grouped((triggers >> np.uint64(40)) % np.uint64(buckets)):
+        for bucket, at in _grouped(_bucket(triggers, len(hot))):
+            if hot[bucket]:
+                continue
             edges = _runs(docs[at])
             rows.append((bucket, docs[at][edges[:-1]].tobytes(), np.diff(edges).astype("<u4").tobytes(), _short(triggers[at]), _short(phrases[at])))
         yield pd.DataFrame(rows, columns=[c.split()[0] for c in _MOVED.split(", ")])
@@ -168,7 +219,7 @@ def _send_pieces(texts: pd.DataFrame, flags: pd.DataFrame, buckets: int, length:
         repeated = np.isin(own, phrases[at][whole[at]])
         spans.append(np.stack((np.full(repeated.sum(), doc), begins[repeated], ends[repeated])))
         compared = np.isin(own, phrases[at][~whole[at]]) & ~repeated
-        pieces.append(np.stack((np.full(compared.sum(), doc), begins[compared], ends[compared], ((triggers[compared] >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64))))
+        pieces.append(np.stack((np.full(compared.sum(), doc), begins[compared], ends[compared], _bucket(triggers[compared], buckets))))
         data += [encoded[b:e] for b, e in zip(begins[compared], ends[compared], strict=True)]
     out = []
     if spans and (found := np.concatenate(spans, axis=1)).size:
@@ -236,10 +287,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     parts = int(size // PART_BYTES) | 1  # odd, so that evenly spaced ids spread
     result = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
     known = docs.filter(F.col("doc_id").isNotNull()).select(F.pmod("doc_id", F.lit(parts).cast("long")).alias("part"), "doc_id", "text")
-    moved = known.select("doc_id", "text").mapInPandas(lambda b: _send_phrases(b, parts, length), _MOVED)
+    hot = hot_buckets(known, size, parts, length)
+    moved = small_batches(known).select("doc_id", "text").mapInPandas(lambda b: _send_phrases(b, hot, length), _MOVED)
     flags = saved(moved.groupBy("bucket").applyInPandas(lambda r: _flag_phrases(r, parts), _FLAGS), "repeated-phrases")
     pieces = known.groupBy("part").cogroup(flags.groupBy("part")).applyInPandas(lambda t, f: _send_pieces(t, f, parts, length), _PIECES)
     spans = pieces.groupBy("bucket").applyInPandas(lambda r: _compare_pieces(r, parts, length), _SPANS)
+    if hot.any():
+        strings = saved(known.select("doc_id", "text").mapInPandas(lambda b: _hot_strings(b, hot, length), "string long, doc_id long, at long"), "hot-strings")
+        first = strings.groupBy("string").agg(F.min("doc_id").alias("first"))
+        repeated = strings.join(first, "string").filter(F.col("first") < F.col("doc_id"))
+        spans = spans.unionAll(repeated.select("doc_id", "at").mapInPandas(lambda b: _packed_spans(b, parts, length), _SPANS))
     cut = known.groupBy("part").cogroup(spans.groupBy("part")).applyInPandas(_cut_texts, result)
     whole = F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
     unknown = docs.filter(F.col("doc_id").isNull()).select(
