@@ -4,7 +4,9 @@ Well-formed emails, IP addresses, card numbers and phone numbers are found by
 pattern. They then serve as seeds of a bootstrapped extraction: the words
 before a seed become lexical patterns, patterns and identifier-like tokens
 form a graph that is scored in rounds until nothing new is found, and what
-trusted patterns point to is added as findings of the pattern's kind.
+trusted patterns point to is added as findings of the pattern's kind. Dates,
+times, amounts and ranges of years are seeds of the opposite: they are never
+found, and speak against the patterns before them.
 
 Everything is built-in column functions; offsets count code points.
 """
@@ -27,8 +29,14 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Kinds of candidates, by what they may be: anything, an email only, or all but an email.
-ANY, EMAIL_LIKE, NUMBER_LIKE = -1, -2, -3
+#: Kinds of candidates, by what they may be: anything, an email only, all but an email, or nothing personal.
+ANY, EMAIL_LIKE, NUMBER_LIKE, IMPERSONAL = -1, -2, -3, -4
+_DAY, _MONTH, _YEAR, _SLASH = "(?:0?[1-9]|[12][0-9]|3[01])", "(?:0?[1-9]|1[0-2])", "(?:1[5-9]|20|21)[0-9]{2}", "[-/.]"
+_CLOCK = r"[0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:[.,][0-9]+)?)?(?:Z|[+-][0-9]{2}:?[0-9]{2})?"
+_DATES = [rf"{_YEAR}{_SLASH}{_MONTH}{_SLASH}{_DAY}(?:[T\x20_]?{_CLOCK})?", rf"(?:{_MONTH}{_SLASH}{_DAY}|{_DAY}{_SLASH}{_MONTH}){_SLASH}(?:{_YEAR}|[0-9]{{2}})",
+          rf"{_YEAR}(?:\x20?[-/–]\x20?(?:{_YEAR}|[0-9]{{2}}))?", _CLOCK]
+_AMOUNTS = [r"[$\u20ac\u00a3\u00a5]?[0-9]{1,3}(?:[,.'\x20\xa0][0-9]{3})+(?:[.,][0-9]{1,2})?[%\u20ac\u00a3$]?", r"[$\u20ac\u00a3\u00a5][0-9]+(?:[.,][0-9]+)?", r"[0-9]+(?:[.,][0-9]+)?[%\u20ac\u00a3$]",
+            r"[0-9]+[.,][0-9]{1,2}"]
 _NAME = r"[\p{L}\p{N}._%+-]"
 _HOST = r"[\p{L}\p{N}-]++"
 _DOT = r"(?:\.|\x20?[(\[{]\x20?dot\x20?[)\]}]\x20?|\x20dot\x20)"
@@ -77,12 +85,13 @@ def _valid(kind: int, value: Column) -> Column:
 
 
 def _shape(value: Column) -> Column:
-    return F.when(value.rlike(f"^(?:{_EMAIL_LIKE})$"), EMAIL_LIKE).when(value.rlike(r"\p{L}"), ANY).otherwise(NUMBER_LIKE)
+    ordinary = "|".join(_DATES + _AMOUNTS)
+    return F.when(value.rlike(f"^(?:{ordinary})[.,;:!?)]*$"), IMPERSONAL).when(value.rlike(f"^(?:{_EMAIL_LIKE})$"), EMAIL_LIKE).when(value.rlike(r"\p{L}"), ANY).otherwise(NUMBER_LIKE)
 
 
 def _fits(shape: Column, kind: Column) -> Column:
     """Whether a candidate may be of a kind."""
-    return (shape == ANY) | ((shape == EMAIL_LIKE) == (kind == KINDS.index("email")))
+    return (shape != IMPERSONAL) & ((shape == ANY) | ((shape == EMAIL_LIKE) == (kind == KINDS.index("email"))))
 
 
 def _matches(text: Column, pattern: str, kind: int) -> Column:
@@ -117,58 +126,76 @@ def candidate_spans(text: Column, known: Column) -> Column:
     return F.transform(_matches(rest, CANDIDATE, ANY), lambda m: m.withField("kind", _shape(m["value"])))
 
 
-def _patterns(before: Column) -> Column:
-    """Lexical patterns: the last word and the last two words before an identifier, in lower case."""
+def _patterns(before: Column) -> tuple[Column, Column]:
+    """Lexical patterns: the last two words before an identifier (or the only one), and the last word, in lower case."""
     words = F.regexp_extract_all(F.lower(before), F.lit(rf"[^\s{_BLANK}]+"), F.lit(0))
-    pattern = lambda n: F.when(F.size(words) >= n, F.array_join(F.slice(words, -n, n), " "))
-    return F.array_compact(F.array(pattern(1), pattern(2)))
+    return tuple(F.when(F.size(words) > 0, F.array_join(F.slice(words, -F.least(F.size(words), F.lit(n)), F.lit(n)), " ")) for n in (2, 1))
 
 
-def discover_identifiers(mentions: DataFrame, trust: float = 0.9, support: int = 5) -> DataFrame:
-    """Unseen identifiers: kind and value, for values that trusted patterns point to.
+def _telling(rows: DataFrame, judged: DataFrame) -> DataFrame:
+    """`rows` (long, short) with `best` of their context: that of the longer pattern if it is in `judged`, else of the shorter; else null."""
+    verdict = lambda name: judged.select(F.col("pattern").alias(name), F.col("best").alias(f"_{name}"))
+    return (rows.join(verdict("long"), "long", "left").join(verdict("short"), "short", "left")
+            .withColumn("best", F.coalesce("_long", "_short")).drop("_long", "_short"))
+
+
+def discover_identifiers(mentions: DataFrame, trust: float = 0.9, support: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Unseen identifiers (value: its hash, kind, score), and the patterns that were judged (pattern, best).
 
     `mentions` has kind (that of a candidate: what it may be), value and before.
-    Seeds are believed fully, found values by their score. A pattern's score for
-    a kind is the share of that kind in all that is believed of its distinct
-    values; unknown values count against it only as far as they outnumber the
-    believed ones. It is trusted from `trust` on, given `support` believed
-    values. A value's score is that of its best trusted pattern. Found values
-    back new patterns, until no round finds any more.
+    Seeds are believed fully, found values by their score. A pattern is judged
+    once it precedes `support` distinct values. Its score for a kind is the
+    share of that kind in what is believed of them; impersonal values count
+    against it, unknown ones as far as they outnumber the believed ones. It is
+    trusted from `trust` on, given `support` believed values. A mention is
+    judged by its longer pattern where that has a score, so "sales on" can
+    speak against what "on" would allow. Found values back new patterns, until
+    no round finds any more.
     """
-    edges = saved(mentions.filter(F.trim("before") != "").select("kind", F.sha2("value", 256).alias("value"), F.explode(_patterns(F.col("before"))).alias("pattern"))
-                  .groupBy("pattern", "value").agg(F.max("kind").alias("seed")), "identifier-graph")
+    long, short = _patterns(F.col("before"))
+    edges = saved(mentions.select("kind", F.sha2("value", 256).alias("value"), long.alias("long"), short.alias("short")).filter("long IS NOT NULL")
+                  .groupBy("long", "short", "value").agg(F.max("kind").alias("seed")), "identifier-graph")
+    patterns = edges.select(F.explode(F.array_distinct(F.array("long", "short"))).alias("pattern"), "value", "seed").groupBy("pattern", "value").agg(F.max("seed").alias("seed"))
     found, n_found = edges.filter(F.lit(False)).select("value", F.lit(0).alias("kind"), F.lit(0.0).alias("score")), -1
     kind, weight = F.when(F.col("seed") >= 0, F.col("seed")).otherwise(F.col("kind")), F.when(F.col("seed") >= 0, 1.0).otherwise(F.col("score"))
-    believed = F.sum(F.coalesce(weight, F.lit(0.0)))
+    believed = F.sum(F.coalesce(weight, F.when(F.col("seed") == IMPERSONAL, 1.0), F.lit(0.0)))
 
-    def judged(k: int) -> Column:
+    def judge(k: int) -> Column:
         own = F.sum(F.when(kind == k, weight).otherwise(0.0))
         unknown = F.sum(F.when(kind.isNull() & _fits(F.col("seed"), F.lit(k)), 1.0).otherwise(0.0))
-        return F.struct(F.try_divide(own, believed + F.greatest(F.lit(0.0), unknown - own)).alias("score"), F.lit(k).alias("kind"), own.alias("support"))
-
-    while (n := found.count()) > n_found:
+        score = F.coalesce(F.try_divide(own, believed + F.greatest(F.lit(0.0), unknown - own)), F.lit(0.0))
+        return F.struct(F.when(own >= support, score).otherwise(0.0).alias("score"), F.lit(k).alias("kind"))
+
+    while True:
+        judged = (patterns.join(found, "value", "left").groupBy("pattern").agg(F.greatest(*map(judge, range(len(KINDS)))).alias("best"), F.count(F.lit(1)).alias("values"))
+                  .filter(F.col("values") >= support).select("pattern", "best"))
+        judged = saved(judged, "judged-patterns")
+        n = found.count()
+        if n == n_found:
+            return found, judged
         n_found = n
-        scored = (edges.join(found, "value", "left").groupBy("pattern").agg(F.greatest(*map(judged, range(len(KINDS)))).alias("best"))
-                  .filter((F.col("best.support") >= support) & (F.col("best.score") >= trust)))
-        new = (edges.filter("seed < 0").join(scored, "pattern").filter(_fits(F.col("seed"), F.col("best.kind")))
+        new = (_telling(edges.filter("seed < 0"), judged).filter((F.col("best.score") >= trust) & _fits(F.col("seed"), F.col("best.kind")))
                .groupBy("value").agg(F.max("best").alias("best")).select("value", "best.kind", "best.score"))
         found = saved(found.unionByName(new.join(found, "value", "left_anti")), "identifiers")
-    return found
 
 
-def personal_spans(docs: DataFrame) -> DataFrame:
+def personal_spans(docs: DataFrame, trust: float = 0.9) -> DataFrame:
     """doc_id, base and added: arrays of spans for every row of `docs` (doc_id, text).
 
     `base` holds the well-formed finds, `added` what contexts revealed beside
-    them. Null and empty texts have none. Rows that share a doc_id are judged each by its own text.
+    them: an identifier is added wherever it occurs, except after words that
+    are known to precede other things. Null and empty texts have none. Rows
+    that share a doc_id are judged each by its own text.
     """
     spans = docs.select("doc_id", "text", base_spans(F.col("text")).alias("base"))
     spans = saved(spans.select("doc_id", "base", candidate_spans(F.col("text"), F.col("base")).alias("more")), "personal-spans")
     mentions = spans.select(F.explode(F.concat("base", "more")).alias("m")).select("m.kind", "m.value", "m.before")
-    found = discover_identifiers(mentions)
+    found, judged = discover_identifiers(mentions, trust)
     row = F.xxhash64("doc_id", "base", "more")  # rows that agree in all of it get the same finds
+    long, short = _patterns(F.col("m.before"))
     added = (spans.filter(F.size("more") > 0).select("doc_id", row.alias("row"), F.explode("more").alias("m")).distinct()
-             .withColumn("value", F.sha2("m.value", 256)).join(found.select("value", "kind"), "value")
+             .withColumn("value", F.sha2("m.value", 256)).join(found.select("value", "kind"), "value").withColumns({"long": long, "short": short}))
+    added = (_telling(added, judged).filter(F.coalesce(F.col("best.score") >= trust, F.lit(True)))
              .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("kind", "m.start", "m.end", "m.value", "m.before"))).alias("added")))
     return (spans.withColumn("row", row).join(added, "row", "left")
             .select("doc_id", "base", F.coalesce("added", F.array().cast(f"array<{_SPAN}>")).alias("added")))
