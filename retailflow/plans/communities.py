@@ -5,6 +5,7 @@ never listed, as large baskets have far too many: how strongly a code is linked
 to a group is the number of the group's codes in its baskets, which needs only
 a count per basket and group. Codes move to the group that gains most, in
 rounds; then groups move as wholes, until the grouping no longer gets better.
+At last single codes may leave the group that they were merged into.
 """
 
 from __future__ import annotations
@@ -33,14 +34,14 @@ def _modularity(counts: DataFrame, totals: DataFrame, links: float) -> float:
     return inside / links - totals.agg(F.sum((F.col("degree") / (2 * links)) ** 2)).first()[0]
 
 
-def _move(members: DataFrame, nodes: DataFrame, links: float, quality: float) -> tuple[DataFrame, float]:
-    """node and group of the best grouping found from each node alone, and its modularity.
+def _move(members: DataFrame, nodes: DataFrame, links: float, quality: float, start: DataFrame | None = None) -> tuple[DataFrame, float]:
+    """node and group of the best grouping found from `start` (node, group), or else from each node alone, and its modularity.
 
     `members` has basket, node and n (codes of the node in the basket), `nodes` node,
     degree and own (twice the weight of the links within the node, plus its codes' memberships).
     Only half of the nodes may move in a round, as neighbours that move at once could swap places forever.
     """
-    groups = nodes.select("node", F.col("node").alias("group"), "degree", "own")
+    groups = (nodes.join(start, "node") if start else nodes.withColumn("group", F.col("node"))).select("node", "group", "degree", "own")
     best, idle = groups, 0
     for turn in range(MOST_ROUNDS):
         placed = members.join(groups.select("node", "group"), "node")
@@ -51,7 +52,7 @@ def _move(members: DataFrame, nodes: DataFrame, links: float, quality: float) ->
             idle = 0 if now > quality + LEAST_GAIN else idle + 1
             if now > quality:
                 best, quality = groups, now
-            if idle == 2:  # both halves have had their turn
+            if idle == 3:
                 break
         near = (placed.select("basket", "node", F.col("n").alias("mine")).join(counts, "basket")
                 .groupBy("node", "group").agg(F.sum(F.col("mine") * F.col("n")).alias("weight")))
@@ -63,7 +64,7 @@ def _move(members: DataFrame, nodes: DataFrame, links: float, quality: float) ->
                   .join(totals.alias("totals"), F.col("near.group") == F.col("totals.group"))
                   .groupBy("groups.node", F.col("groups.group").alias("old"), "groups.degree", "own")
                   .agg(F.max(F.struct(gain.alias("gain"), stays.alias("stays"), F.col("near.group").alias("group"))).alias("best")))
-        moves = F.pmod(F.xxhash64("node"), F.lit(2)) == turn % 2
+        moves = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == 0
         groups = _saved(choice.select("node", F.when(moves, F.col("best.group")).otherwise(F.col("old")).alias("group"), "degree", "own"), "product-groups")
     return best.select("node", "group"), quality
 
@@ -80,6 +81,7 @@ def product_groups(baskets: DataFrame) -> DataFrame:
     links = (members.agg(F.sum(F.col("size") - 1)).first()[0] or 0) / 2
     nodes = members.groupBy("node").agg(F.sum(F.col("n") * (F.col("size") - F.col("n"))).alias("degree"), F.sum(F.col("n") * F.col("n")).alias("own"))
     nodes = _saved(nodes, "product-nodes")
+    codes = members, nodes
     found, quality = nodes.select(F.col("node").alias("StockCode"), F.col("node").alias("group")), -1.0
     while links:
         groups, better = _move(members, nodes, links, quality)
@@ -90,6 +92,9 @@ def product_groups(baskets: DataFrame) -> DataFrame:
         members = _saved(members.join(groups, "node").groupBy("basket", F.col("group").alias("node"), "size").agg(F.sum("n").alias("n")), "product-baskets")
         degrees = nodes.join(groups, "node").groupBy(F.col("group").alias("node")).agg(F.sum("degree").alias("degree"))
         nodes = _saved(degrees.join(members.groupBy("node").agg(F.sum(F.col("n") * F.col("n")).alias("own")), "node"), "product-nodes")
+    if links:
+        found, _ = _move(*codes, links, quality, found.withColumnRenamed("StockCode", "node"))
+        found = found.withColumnRenamed("node", "StockCode")
     names = found.groupBy("group").agg(F.min("StockCode").alias("community"), F.count(F.lit(1)).alias("codes"))
     return found.join(names, "group").select("StockCode", "community", "codes")
 

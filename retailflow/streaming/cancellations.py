@@ -1,74 +1,49 @@
 """Link cancellations to the sales they undo while both keep arriving.
 
-Lines may arrive in any order and however late, so no link is final: each
-customer's sales and cancellations of a product are kept as state, and every
-batch emits the cancellations whose link is new or has changed. The state is in
-the query's checkpoint, so a restart goes on from it.
+Lines may arrive in any order and however late, so no link is ever final: a
+sale that arrives later may be a better match. The stream therefore keeps the
+sales and cancellations themselves, once each however often their lines repeat,
+as state in its checkpoint, and lands those that a batch has changed. Links are
+cut from the current ones whenever they are read.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right, insort
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from retailflow.functions.enrich import invoice_time, is_cancellation, is_sale
 
 #: A sale can be cancelled for this long.
-WINDOW_SECONDS = 30 * 24 * 3600
-KEYS = ["CustomerID", "StockCode", "cancel_invoice"]
-_LINKS = "CustomerID long, StockCode string, cancel_invoice string, cancelled_at long, sale_invoice string, sold_at long"
-_STATE = "sale_times array<long>, sale_invoices array<string>, cancel_invoices array<string>, cancel_times array<long>"
-
-
-def _events(lines: DataFrame) -> DataFrame:
-    """Sales and cancellations with their time in seconds. Without a customer nothing can match, so such invoices stand alone."""
-    alone = F.when(F.col("CustomerID").isNull(), F.col("InvoiceNo")).otherwise("")
-    rows = lines.select("CustomerID", "StockCode", alone.alias("alone"), "InvoiceNo", F.unix_seconds(invoice_time()).alias("at"),
-                        is_cancellation().alias("cancels"), (is_sale() & (F.col("Quantity") > 0)).alias("sells"))
-    return rows.filter(F.col("cancels") | (F.col("sells") & F.col("CustomerID").isNotNull()))
+CANCELLABLE = "INTERVAL 720 HOURS"
+#: What identifies a sale or cancellation: one invoice may sell a product at several times, but cancels it once.
+KEYS = ["CustomerID", "StockCode", "InvoiceNo", "sold_at"]
 
 
-def _link(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in the new lines of a customer and product, and emit the links that they change."""
-    times, sold, invoices, cancelled = map(list, state.get) if state.exists else ([], [], [], [])
-    sales, cancellations = dict(zip(times, sold, strict=True)), dict(zip(invoices, cancelled, strict=True))
+def cancellation_events(lines: DataFrame) -> DataFrame:
+    """Sales and cancellations of products, from a stream or table of invoice lines; for update mode.
 
-    def links() -> dict[str, tuple]:
-        found = {}
-        for invoice, at in cancellations.items():
-            k = bisect_right(times, at) - 1
-            fits = k >= 0 and at - times[k] <= WINDOW_SECONDS
-            found[invoice] = (at, sales[times[k]], times[k]) if fits else (at, None, None)
-        return found
-
-    before = links()
-    for rows in batches:
-        for invoice, at, cancels in zip(rows["InvoiceNo"], rows["at"].tolist(), rows["cancels"], strict=True):
-            if cancels:
-                cancellations[invoice] = max(at, cancellations.get(invoice, at))
-            else:
-                if at not in sales:
-                    insort(times, at)
-                sales[at] = min(invoice, sales.get(at, invoice))
-    state.update((times, [sales[t] for t in times], list(cancellations), list(cancellations.values())))
-    customer = None if pd.isna(key[0]) else int(key[0])
-    changed = [(customer, key[1], invoice, *link) for invoice, link in links().items() if before.get(invoice) != link]
-    out = pd.DataFrame(changed, columns=[c.split()[0] for c in _LINKS.split(", ")])
-    yield out.astype({"CustomerID": "Int64", "cancelled_at": "Int64", "sold_at": "Int64"})
+    `sold_at` is null for cancellations, whose latest time is `cancelled_at`.
+    Sales without a customer can't be matched and are left out.
+    """
+    at, cancels = invoice_time(), is_cancellation()
+    rows = lines.filter(cancels | (is_sale() & (F.col("Quantity") > 0) & F.col("CustomerID").isNotNull()))
+    return (rows.select("CustomerID", "StockCode", "InvoiceNo", F.when(~cancels, at).alias("sold_at"), F.when(cancels, at).alias("at"))
+            .groupBy(*KEYS).agg(F.max("at").alias("cancelled_at")))
 
 
-def cancellation_links(lines: DataFrame) -> DataFrame:
-    """New and changed links of a stream of invoice lines, for update mode; the newest row per KEYS holds.
+def link_cancellations(events: DataFrame) -> DataFrame:
+    """Every cancellation with the latest sale of the same customer and product up to 30 days before it, or nulls.
 
-    A cancellation belongs to the latest sale of the same customer and product
-    in the 30 days up to it, the first invoice of those at one time. Both sale
-    columns are null while there is none. Repeated lines change nothing.
+    Of sales at one time the first invoice counts. One sale may serve several cancellations.
     """
-    links = _events(lines).groupBy("CustomerID", "StockCode", "alone").applyInPandasWithState(
-        _link, _LINKS, _STATE, "update", GroupStateTimeout.NoTimeout)
-    return links.select(*KEYS, F.timestamp_seconds("cancelled_at").alias("cancelled_at"), "sale_invoice", F.timestamp_seconds("sold_at").alias("sold_at"))
+    sales = (events.filter(F.col("sold_at").isNotNull()).groupBy("CustomerID", "StockCode", F.col("sold_at").alias("at"))
+             .agg(F.min("InvoiceNo").alias("sale_invoice")).withColumn("cancel_invoice", F.lit(None).cast("string")))
+    cancellations = events.filter(F.col("sold_at").isNull()).select(
+        "CustomerID", "StockCode", F.col("cancelled_at").alias("at"), F.lit(None).cast("string").alias("sale_invoice"), F.col("InvoiceNo").alias("cancel_invoice"))
+    item = Window.partitionBy("CustomerID", "StockCode").orderBy("at", F.col("cancel_invoice").isNotNull())  # the invoices of one customer and product
+    sale = F.when(F.col("sale_invoice").isNotNull(), F.struct("sale_invoice", F.col("at").alias("sold_at")))
+    last = F.last(sale, ignorenulls=True).over(item.rowsBetween(Window.unboundedPreceding, 0))
+    linked = sales.unionByName(cancellations).withColumn("sale", last).filter(F.col("cancel_invoice").isNotNull())
+    linked = linked.withColumn("sale", F.when(F.col("at") <= F.col("sale.sold_at") + F.expr(CANCELLABLE), F.col("sale")))
+    return linked.select("CustomerID", "cancel_invoice", "StockCode", F.col("at").alias("cancelled_at"), "sale.sale_invoice", "sale.sold_at")

@@ -88,16 +88,16 @@ def test_cancellations_find_their_sales_in_any_order(spark, scratch):
 
 
 def test_links_go_on_after_a_restart(spark, scratch):
-    from retailflow.streaming.cancellations import KEYS, cancellation_links
+    from retailflow.streaming.cancellations import KEYS, cancellation_events, link_cancellations
     from retailflow.streaming.landing import await_done
     from retailflow.streaming.state_tables import read_latest, start_update_log
 
     folder, out, checkpoint = scratch("arriving"), work_dir(spark, "links"), work_dir(spark, "links-cp")
     for rows in ([line("C1", quantity=-1, date="1/9/2023 8:00"), line("C2", "B", -1)], [line("1", date="1/3/2023 8:00")], [line("2", date="1/8/2023 8:00"), line("3", date="2/8/2023 8:00")]):
         spark.createDataFrame(rows, RECORD_SCHEMA).write.mode("append").parquet(folder)
-        await_done(start_update_log(cancellation_links(spark.readStream.schema(RECORD_SCHEMA).parquet(folder)), out, checkpoint, large_state=True))
-    assert {(r.cancel_invoice, r.sale_invoice) for r in read_latest(spark, out, KEYS).collect()} == {("C1", "2"), ("C2", None)}
-    assert spark.read.parquet(out).filter(F.col("cancel_invoice") == "C1").count() == 3
+        await_done(start_update_log(cancellation_events(spark.readStream.schema(RECORD_SCHEMA).parquet(folder)), out, checkpoint, large_state=True))
+    assert {(r.cancel_invoice, r.sale_invoice) for r in link_cancellations(read_latest(spark, out, KEYS)).collect()} == {("C1", "2"), ("C2", None)}
+    assert spark.read.parquet(out).count() == 5  # each batch lands only what it changed
 
 
 def test_shared_customers_of_groups(spark, scratch):
