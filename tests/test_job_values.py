@@ -63,3 +63,17 @@ def test_number_too_large_for_its_field(spark, folder):
         spark.createDataFrame(bad, "file_name string, line_no int, line binary").write.parquet(f"{path}/export_lines.parquet")
         with pytest.raises(Exception, match="Quantity is"):
             records.normalize_records(spark, path).collect()
+
+
+def test_publish_is_resumed_where_it_broke_off(spark, folder):
+    from retailflow.plans.resume import publish_missing
+
+    exports, table = spark.read.parquet(f"{folder}/export_lines.parquet"), work_dir(spark, "resumed")
+    whole = rows_of(message_table.read_messages(spark, f"{folder}/invoice_messages.parquet").select("key", "value"))
+    first = exports.filter("file_name != 'b.csv' AND line_no < 3")  # also one of three equal lines is missing then
+    assert [publish_missing(lines, table) for lines in (first, exports, exports)] == [(0, 4), (4, 2), (6, 0)]
+    assert rows_of(message_table.read_messages(spark, table).select("key", "value")) == whole
+    bad = exports.unionByName(spark.createDataFrame([("a.csv", 9, bytearray(b"9,A,x,,1/1/2023 8:00,1,5,X"))], exports.schema))
+    with pytest.raises(Exception, match="Quantity is missing"):
+        publish_missing(bad, table)
+    assert message_table.read_messages(spark, table).count() == 6
