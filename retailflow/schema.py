@@ -41,6 +41,11 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
+# Version 2 of the record appends the sales channel. Its messages have a topic of their own, as payloads name no version.
+CHANNEL = "SalesChannel"
+CHANNEL_TOPIC = f"{DEFAULT_TOPIC}-v2"
+CHANNEL_RECORD_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [T.StructField(CHANNEL, T.StringType(), True)])
+
 # The same record with every column nullable, as Parquet reads it back.
 LANDED_RECORD_SCHEMA = T.StructType(
     [T.StructField(f.name, f.dataType, True) for f in RECORD_SCHEMA.fields]

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from retailflow.functions.avro import encode_record
 from retailflow.functions.enrich import message_key
@@ -77,3 +78,15 @@ def test_publish_is_resumed_where_it_broke_off(spark, folder):
     with pytest.raises(Exception, match="Quantity is missing"):
         publish_missing(bad, table)
     assert message_table.read_messages(spark, table).count() == 6
+
+
+def test_old_and_new_records_land_together(spark, folder):
+    from retailflow.plans.upgrade import record_upgrade, versioned_records
+    from retailflow.schema import CHANNEL_TOPIC
+
+    got = rows_of(record_upgrade(spark, folder))
+    assert got == Counter([(*r, None, 1) for r in LINES] + [(*r, "web" if r[0] == "3" else None, 2) for r in LINES])
+    old = message_table.read_messages(spark, f"{folder}/invoice_messages.parquet")
+    for wrong in (old.withColumn("topic", F.lit(CHANNEL_TOPIC)), old.withColumn("value", F.concat("value", F.lit(b"\0")))):  # too short for version 2, too long for 1
+        with pytest.raises(Exception, match="not a valid Avro datum"):
+            versioned_records(wrong).collect()
