@@ -156,7 +156,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in texts:
             yield pd.DataFrame([model.predict(t) for t in batch], columns=["lang_pred", "score"])
 
-    out = small_batches(docs).withColumn("_language", predict("text"))
+    # Taken for deterministic, a filter on the result would be moved below it and predict everything twice.
+    out = small_batches(docs).withColumn("_language", predict.asNondeterministic()("text"))
     return out.withColumn("lang_pred", F.col("_language.lang_pred")).withColumn("score", F.col("_language.score")).drop("_language")
 
 
