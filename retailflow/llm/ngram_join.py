@@ -4,6 +4,13 @@ Documents with equal sets of word n-grams form a class, which one of them
 represents. Representatives whose MinHash signatures agree in a band may be
 similar; their whole n-gram sets decide. Similar pairs are counted and
 connected where they are verified, so no pair ever becomes a row.
+
+Where to verify: a small family of candidates is compared in one task. A larger
+one is split into circles around some of its members, so that texts with a common
+band share one. A text is sent once for each of its bands at most, however long
+the family's chain is.
+A circle can only be large if its members all resemble one text; it is compared
+in pairs of blocks, and then nearly every comparison is a link that counts.
 """
 
 from __future__ import annotations
@@ -19,12 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.llm.components import connected_components
-from retailflow.llm.tables import saved, table
+from retailflow.llm.tables import saved, small_batches, table
 
 WORDS = 5
 SIMILARITY = 0.8
-#: Representatives that one task compares with each other; larger families are split into pairs of blocks.
+#: Representatives that one task compares with each other.
 BLOCK = 1000
+#: Steps from the head of a band to the centre of its circle. Where all texts of a family resemble
+#: each other, a few lead to one centre for all; along a chain they only widen the circles a little.
+_STEPS = 3
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -98,7 +108,7 @@ def signatures(docs: DataFrame, bands: int, rows: int) -> DataFrame:
             yield pd.DataFrame({"ngrams": [blake2b(g.tobytes(), digest_size=16).digest() for g in found],
                                 "bands": [band_hashes(g, bands, rows) if len(g) else [] for g in found]})
 
-    return docs.select("doc_id", sign("text").alias("s")).select("doc_id", "s.ngrams", "s.bands")
+    return small_batches(docs).select("doc_id", sign("text").alias("s")).select("doc_id", "s.ngrams", "s.bands")
 
 
 def similar_pairs(texts: list[str], similarity: float, block: np.ndarray | None = None) -> np.ndarray:
@@ -124,11 +134,21 @@ def similar_pairs(texts: list[str], similarity: float, block: np.ndarray | None
     return linked & (block[:, None] != block) if block is not None else linked
 
 
+def _met_before(circles: list[np.ndarray], circle: int) -> np.ndarray:
+    """Which members share a circle with a smaller number than `circle`, as a matrix. Their links count there."""
+    sizes = [int((c < circle).sum()) for c in circles]
+    _, column = np.unique(np.concatenate([c[c < circle] for c in circles]), return_inverse=True)
+    member = np.zeros((len(circles), int(column.max(initial=-1)) + 1), dtype=np.float32)
+    member[np.repeat(np.arange(len(circles)), sizes), column] = 1
+    return member @ member.T > 0
+
+
 def _verified(members: pd.DataFrame, similarity: float) -> pd.DataFrame:
     """Links of each member, and the smallest member that links lead to."""
     members = members.sort_values("node", ignore_index=True)
     block = members.block.to_numpy()
     linked = similar_pairs(members.text.tolist(), similarity, block if (members["from"] != members["to"]).iat[0] else None)
+    linked &= ~_met_before(members.circles.tolist(), members.circle.iat[0])
     head = np.arange(len(members))
     while True:
         least = np.minimum(head, np.where(linked, head, len(members)).min(axis=1))
@@ -138,6 +158,27 @@ def _verified(members: pd.DataFrame, similarity: float) -> pd.DataFrame:
     return pd.DataFrame({"node": members.node, "links": linked.sum(axis=1), "head": members.node.to_numpy()[head]})
 
 
+def candidate_circles(banded: DataFrame) -> DataFrame:
+    """node, circle, circles, blocks and block: where each node of `banded` (node, band) is to be compared.
+
+    Two nodes with a common band share a circle. `circles` lists all those of a
+    node, and `blocks` is the number of blocks in which a circle is compared.
+    """
+    heads = banded.groupBy("band").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    near = saved(banded.join(heads, "band").select("node", "head").distinct(), "near-heads")
+    families = saved(connected_components(near.select(F.col("node").alias("a"), F.col("head").alias("b"))), "candidates")
+    small = families.groupBy("component").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") <= BLOCK).select("component")
+    alone = families.join(small, "component").select("node", F.col("component").alias("circle"), F.array("component").alias("circles"))
+    rest = saved(near.join(families.join(small, "component", "left_anti"), "node").select("node", "head"), "large-families")
+    tops = rest.select("head", F.col("head").alias("top")).distinct()
+    for _ in range(_STEPS):
+        tops = rest.join(tops, "head").groupBy(F.col("node").alias("head")).agg(F.min("top").alias("top"))
+    own = rest.join(tops, "head").groupBy("node").agg(F.collect_set("top").alias("circles"))  # one per band at most
+    placed = saved(alone.unionByName(own.select("node", F.explode("circles").alias("circle"), "circles")), "circles")
+    sizes = placed.groupBy("circle").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    return saved(placed.join(sizes, "circle").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")), "placed-texts")
+
+
 def ngram_classes(docs: DataFrame, similarity: float = SIMILARITY, recall: float = 0.999) -> DataFrame:
     """doc_id, class_id and n_links for every row of `docs` (doc_id: long, text).
 
@@ -150,16 +191,12 @@ def ngram_classes(docs: DataFrame, similarity: float = SIMILARITY, recall: float
     signed = saved(signatures(docs.select("doc_id", "text"), bands, rows), "signatures")
     sets = saved(signed.groupBy("ngrams").agg(F.coalesce(F.min("doc_id"), F.xxhash64("ngrams")).alias("node"), F.any_value("bands").alias("bands")), "ngram-sets")
     banded = sets.select("node", F.explode("bands").alias("band"))
-    heads = banded.groupBy("band").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    candidates = connected_components(banded.join(heads, "band").select(F.col("node").alias("a"), F.col("head").alias("b")))
-    candidates = saved(candidates, "candidates")
-    sizes = candidates.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    placed = saved(candidates.join(sizes, "component").select("node", "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")), "families")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    members = (docs.select(F.col("doc_id").alias("node"), "text").join(placed, "node")
-               .select("node", "text", "component", "block", other)
-               .select("node", "text", "component", "block", F.least("block", "other").alias("from"), F.greatest("block", "other").alias("to")))
-    verified = saved(members.groupBy("component", "from", "to").applyInPandas(lambda m: _verified(m, similarity), "node long, links long, head long"), "links")
+    places = candidate_circles(banded).hint("merge")  # as large as the corpus has near copies, so never broadcast
+    members = (docs.select(F.col("doc_id").alias("node"), "text").join(places, "node")
+               .select("node", "text", "circle", "circles", "block", other)
+               .select("node", "text", "circle", "circles", "block", F.least("block", "other").alias("from"), F.greatest("block", "other").alias("to")))
+    verified = saved(members.groupBy("circle", "from", "to").applyInPandas(lambda m: _verified(m, similarity), "node long, links long, head long"), "links")
     classes = connected_components(verified.select(F.col("node").alias("a"), F.col("head").alias("b"))).withColumnRenamed("component", "class_id")
     found = saved(verified.groupBy("node").agg(F.sum("links").alias("n_links")).join(classes, "node"), "classes")
     named = sets.select("ngrams", "node").join(found, "node", "left").select("ngrams", F.coalesce("class_id", "node").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))

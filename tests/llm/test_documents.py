@@ -120,10 +120,26 @@ def test_found_identifiers_back_new_patterns(spark):
     chain = [(personal_data.NUMBER_LIKE, number(6 * k + i), f"{cue} ") for k, cue in enumerate(["dial", "ring", "phone", "reach", "fax"]) for i in range(12)]
     other = [(personal_data.NUMBER_LIKE, f"2001 {1000 + i}", "year ") for i in range(10)] + [(personal_data.EMAIL_LIKE, "a@b", "dial ")]
     mentions = spark.createDataFrame(seeds + chain + other, "kind int, value string, before string")
-    found = personal_data.discover_identifiers(mentions).join(mentions.withColumn("hash", F.sha2("value", 256)).select("hash", F.col("value").alias("text")).distinct(), F.col("hash") == F.col("value"))
+    found = personal_data.discover_identifiers(mentions)[0].join(mentions.withColumn("hash", F.sha2("value", 256)).select("hash", F.col("value").alias("text")).distinct(), F.col("hash") == F.col("value"))
     assert {(r.text, r.kind) for r in found.collect()} == {(v, 3) for _, v, _ in chain}
 
 
+def test_ordinary_numbers_stay(spark):
+    # Made-up text: phones follow "order on", "call" and "ring"; dates, order numbers and prices stand in like places.
+    phone = lambda i: f"+1 555 01{i:02d} 77{i:02d}"
+    known = [f"order on {phone(i)} now" for i in range(12)] + [f"please call {phone(i + 20)} soon" for i in range(12)] + [f"or ring {phone(i + 40)} soon" for i in range(12)]
+    hidden = [f"please call 020-7946-{1000 + i} soon" for i in range(6)] + [f"or ring 020 7946 {2000 + i} soon" for i in range(6)]
+    ordinary = [t for i in range(12) for t in (
+        f"sales on 2024-01-{10 + i} rose", f"in room 2024-01-{10 + i} again", f"met on {10 + i}.02.2024 there", f"order 4711-{2000 + i} on Monday", f"your order 88{i:02d}-{3000 + i} is here",
+        f"it cost 1,{100 + i}.50 in all", f"paid ${1000 + i}.99 for it", f"or call 2019-20{20 + i} a bad time", f"invoice on 77{i:02d}1234 came")]
+    texts = known + hidden + ordinary
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = [r.text for r in personal_data.mask_documents(rows).orderBy("doc_id").collect()]
+    changed = [t for t, g in zip(texts, got, strict=True) if g != t]
+    assert [g for g in got[:len(known) + len(hidden)] if "<PHONE>" not in g] == []
+    assert changed == known + hidden
+
+
 def test_fingerprints_are_homomorphic(spark):
     rows = spark.createDataFrame([("one line\ntwo lines", "two lines\none line", "two lines", "one line", None)], "a string, b string, c string, d string, e string")
     f = {c: fingerprints.fingerprint(F.col(c)) for c in "abcde"}
@@ -141,10 +157,10 @@ def test_likeness_follows_common_text(spark):
     assert 0.25 < half < 0.75 and none < 0.25
 
 
-def test_repeats_match_brute_force(spark, docs, empty, monkeypatch):
-    monkeypatch.setattr(repeats, "PART_BYTES", 5000)
+def without_repeats(texts):
+    """What remains of each text without the 50-byte strings of texts with smaller ids."""
     seen, want = set(), {}
-    for doc_id, text in sorted(texts_of(docs).items()):
+    for doc_id, text in sorted(texts.items()):
         data = text.encode()
         covered = bytearray(len(data))
         strings = [data[i:i + 50] for i in range(len(data) - 49)]
@@ -153,6 +169,23 @@ def test_repeats_match_brute_force(spark, docs, empty, monkeypatch):
                 covered[i:i + 50] = b"\1" * 50
         seen.update(strings)
         want[doc_id] = bytes(b for b, c in zip(data, covered, strict=True) if not c)
+    return want
+
+
+def test_footer_on_every_document(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "PART_BYTES", 600)
+    monkeypatch.setattr(repeats, "_HOT_LEAST", 100)
+    footer = "\nAll rights reserved. This page was made up for a test of very frequent passages, and says nothing else.\n"
+    texts = {i: prose(i, 20) + footer + prose(i + 500, 3) for i in range(300)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    parts = sum(map(len, texts.values())) // 600 | 1
+    assert 0 < repeats.hot_buckets(rows, 1, parts).sum() <= parts / repeats.HOT
+    assert {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(rows).collect()} == without_repeats(texts)
+
+
+def test_repeats_match_brute_force(spark, docs, empty, monkeypatch):
+    monkeypatch.setattr(repeats, "PART_BYTES", 5000)
+    want = without_repeats(texts_of(docs))
     rows = docs.unionByName(spark.createDataFrame([(None, texts_of(docs)[0], None, None, None)], SCHEMA))
     got = {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(rows).collect()}
     assert got.pop(None) == texts_of(docs)[0].encode()
@@ -193,6 +226,40 @@ def test_similar_documents_match_brute_force(spark, docs, empty, monkeypatch):
     assert ngram_join.ngram_classes(empty).count() == 0
 
 
+def test_texts_are_sent_in_proportion_to_a_chain(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK", 50)
+    words = prose(11, 3000).split()
+    words = [f"{w}{i}" for i, w in enumerate(words)]
+    bands, rows = ngram_join.choose_bands()
+
+    def sent(n):
+        docs = spark.createDataFrame([(i * 7919 % 10007, " ".join(words[4 * i:4 * i + 100])) for i in range(n)], "doc_id long, text string")
+        signed = ngram_join.signatures(docs, bands, rows)
+        circles = ngram_join.candidate_circles(signed.select(F.col("doc_id").alias("node"), F.explode("bands").alias("band")))
+        return circles.agg(F.sum("blocks")).first()[0]
+
+    assert sent(600) < 2.5 * sent(300)
+
+
+def test_planted_near_copies_are_found(spark, monkeypatch):
+    # Copies of made-up texts with a few words changed, as near as 0.8 to the first one.
+    monkeypatch.setattr(ngram_join, "BLOCK", 20)
+    rng, rows = np.random.default_rng(12), []
+    for group in range(30):
+        base = [f"{w}{rng.integers(1000)}" for w in prose(100 + group, 150).split()]
+        rows.append((len(rows), group, " ".join(base)))
+        for _ in range(10):
+            copy = list(base)
+            for i in rng.choice(150, 3, replace=False):
+                copy[i] = "changed"
+            rows.append((len(rows), group, " ".join(copy)))
+    sets = {i: ngrams(t) for i, _, t in rows}
+    near = {i: sum(len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]) for j, h, _ in rows if g == h and sets[i] != sets[j]) for i, g, _ in rows}
+    got = {r.doc_id: r for r in ngram_join.ngram_classes(spark.createDataFrame(rows, "doc_id long, g int, text string")).collect()}
+    assert sum(got[i].n_links for i in near) >= 0.99 * sum(near.values()) > 500
+    assert all(got[i].n_links <= near[i] for i in near)
+
+
 def test_bands_reach_the_recall():
     bands, rows = ngram_join.choose_bands(0.8, 0.999)
     assert 1 - (1 - 0.8 ** rows) ** bands >= 0.999
@@ -244,7 +311,7 @@ def test_packing_is_gapless_and_tight(spark, docs, empty):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
+    docs = docs.unionByName(spark.createDataFrame([(99, "a<|endoftext|> b  <|endoftext|><|endoftext", None, None, None)], SCHEMA))
     rows = packing.pack_documents(docs).collect()
     ids = {d: np.array([*tokenizer.encode(t, add_special_tokens=False).ids, 2], dtype="<u4") for d, t in texts_of(docs).items()}
     for doc_id, own in ids.items():
@@ -303,6 +370,18 @@ def test_urls_are_judged_by_rule_or_model(spark):
     assert (got[0].verdict, got[2].verdict, got[8].verdict, got[9].verdict) == ("allow", "block", "block", "allow")
 
 
+def test_unknown_addresses_are_allowed(spark):
+    ordinary = """https://github.com/apache/spark https://en.wikipedia.org/wiki/Spark https://www.bbc.co.uk/news https://www.nasa.gov/missions https://www.nytimes.com/
+        https://www.un.org/en/about https://europa.eu/en https://www.youtube.com/watch https://www.harvard.edu/ https://openstreetmap.org/ https://www.cdc.gov/flu https://apple.com/mac
+        https://www.reddit.com/r/python https://medium.com/@me/post http://maria-paints.example/gallery http://hill-farm.example/eggs""".split()
+    # Made-up hosts that are not among the labelled ones.
+    spam = "http://viagra-cheap.test/buy https://free-slots-casino.test/ http://loans-payday-cash.test/apply http://torrent-crack.test/keygen http://win-prize-now.test/claim".split()
+    rows = spark.createDataFrame([(u,) for u in [*ordinary, *spam, None, "no address"]], "url string")
+    got = {r.url: r.verdict for r in url_filter.filter_urls(rows, url_filter.labelled_urls(spark)).collect()}
+    assert {u for u, v in got.items() if v == "block"} == set(spam)
+    assert url_filter.filter_urls(rows.limit(0), url_filter.labelled_urls(spark).limit(0)).count() == 0
+
+
 def test_languages_of_held_out_documents(spark):
     data = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     model = language.train_language_model(data.filter(~language.held_out_fold()))
