@@ -7,7 +7,7 @@ table and writes every step's result to the shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.llm.language import UNDETERMINED, identify_languages, train_language_model
@@ -18,10 +18,17 @@ from retailflow.llm.personal_data import mask_documents
 from retailflow.llm.tables import saved, table
 
 
+def _columns(docs: DataFrame) -> list[Column]:
+    """The columns of `docs`, also those with a dot in their name."""
+    return [F.col(f"`{c}`") for c in docs.columns]
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language (null texts and texts without a letter); fill in missing languages."""
-    found = identify_languages(docs, train_language_model(docs)).filter(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    whole = F.struct(*_columns(docs)).alias("doc")  # so that its columns can't clash with those that are added
+    found = identify_languages(docs.select(whole, "text"), train_language_model(docs)).filter(F.col("lang_pred") != UNDETERMINED)
+    filled = {"lang": F.coalesce("doc.lang", "lang_pred")}
+    return found.select(*[filled.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,9 +38,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     classes = ngram_classes(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "class_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).getField("_row")
-    kept = saved(rows.select("doc_id", "_row").join(classes, "_row").groupBy("class_id").agg(first.alias("_row")).select("_row"), "kept-documents")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    known = rows.select("doc_id", "_row").join(classes, "_row")
+    first = known.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).getField("_row").alias("_first"))
+    copies = saved(known.join(first, "class_id").filter("_row != _first").select("_row"), "near-copies")
+    return rows.join(copies, "_row", "left_anti").select(*_columns(docs))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
