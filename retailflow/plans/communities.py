@@ -15,19 +15,13 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.enrich import is_sale
 from retailflow.plans.accounts import account_lines
-from retailflow.session import work_dir
+from retailflow.session import saved
 
 #: A round that improves modularity by less ends a level, and a level that does ends the search.
 LEAST_GAIN = 1e-4
 MOST_ROUNDS = 30
 
 
-def _saved(df: DataFrame, name: str) -> DataFrame:
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _modularity(counts: DataFrame, totals: DataFrame, links: float) -> float:
     """Of a grouping with `counts` (basket, group, n) and `totals` (group, degree); `links` is the weight of all links."""
     inside = counts.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0]
@@ -65,7 +59,7 @@ def _move(members: DataFrame, nodes: DataFrame, links: float, quality: float, st
                   .groupBy("groups.node", F.col("groups.group").alias("old"), "groups.degree", "own")
                   .agg(F.max(F.struct(gain.alias("gain"), stays.alias("stays"), F.col("near.group").alias("group"))).alias("best")))
         moves = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == 0
-        groups = _saved(choice.select("node", F.when(moves, F.col("best.group")).otherwise(F.col("old")).alias("group"), "degree", "own"), "product-groups")
+        groups = saved(choice.select("node", F.when(moves, F.col("best.group")).otherwise(F.col("old")).alias("group"), "degree", "own"), "product-groups")
     return best.select("node", "group"), quality
 
 
@@ -77,10 +71,10 @@ def product_groups(baskets: DataFrame) -> DataFrame:
     """
     items = baskets.select(F.col("InvoiceNo").alias("basket"), "StockCode").distinct()
     several = items.groupBy("basket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    members = _saved(items.join(several, "basket").select("basket", F.col("StockCode").alias("node"), F.lit(1).cast("bigint").alias("n"), "size"), "product-baskets")
+    members = saved(items.join(several, "basket").select("basket", F.col("StockCode").alias("node"), F.lit(1).cast("bigint").alias("n"), "size"), "product-baskets")
     links = (members.agg(F.sum(F.col("size") - 1)).first()[0] or 0) / 2
     nodes = members.groupBy("node").agg(F.sum(F.col("n") * (F.col("size") - F.col("n"))).alias("degree"), F.sum(F.col("n") * F.col("n")).alias("own"))
-    nodes = _saved(nodes, "product-nodes")
+    nodes = saved(nodes, "product-nodes")
     codes = members, nodes
     found, quality = nodes.select(F.col("node").alias("StockCode"), F.col("node").alias("group")), -1.0
     while links:
@@ -88,10 +82,10 @@ def product_groups(baskets: DataFrame) -> DataFrame:
         if better <= quality + LEAST_GAIN:
             break
         quality = better
-        found = _saved(found.join(groups.withColumnRenamed("group", "next"), found["group"] == groups["node"]).select("StockCode", F.col("next").alias("group")), "product-groups")
-        members = _saved(members.join(groups, "node").groupBy("basket", F.col("group").alias("node"), "size").agg(F.sum("n").alias("n")), "product-baskets")
+        found = saved(found.join(groups.withColumnRenamed("group", "next"), found["group"] == groups["node"]).select("StockCode", F.col("next").alias("group")), "product-groups")
+        members = saved(members.join(groups, "node").groupBy("basket", F.col("group").alias("node"), "size").agg(F.sum("n").alias("n")), "product-baskets")
         degrees = nodes.join(groups, "node").groupBy(F.col("group").alias("node")).agg(F.sum("degree").alias("degree"))
-        nodes = _saved(degrees.join(members.groupBy("node").agg(F.sum(F.col("n") * F.col("n")).alias("own")), "node"), "product-nodes")
+        nodes = saved(degrees.join(members.groupBy("node").agg(F.sum(F.col("n") * F.col("n")).alias("own")), "node"), "product-nodes")
     if links:
         found, _ = _move(*codes, links, quality, found.withColumnRenamed("StockCode", "node"))
         found = found.withColumnRenamed("node", "StockCode")

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from retailflow.operators.multisets import multiset_differences
+from retailflow.operators.multisets import multiset_differences, rows_near_differences
 from retailflow.plans import prices, streams
 from retailflow.schema import RECORD_SCHEMA
 from retailflow.session import work_dir
@@ -42,6 +42,14 @@ def test_differences_like_counters(spark, bits):
     assert multiset_differences(frames[0].limit(0), frames[0].limit(0), ["s", "n", "d"]).count() == 0
 
 
+def test_scattered_differences_leave_few_rows_to_count(spark):
+    rows = spark.range(40000).withColumn("s", F.concat(F.lit("text "), "id"))
+    damaged = rows.filter("id % 400 != 7")  # two or three rows of every large leaf are missing
+    near = rows_near_differences(rows, damaged, ["id", "s"], leaf_bits=5)
+    assert near[0].join(damaged, "id", "left_anti").count() == 100
+    assert [side.count() < 4000 for side in near] == [True, True]
+
+
 def test_list_prices_at_sales(spark, scratch):
     folder = scratch("prices")
     listed = [line("1", price=2.0), line("2", price=2.0), line("3", price=1.0), line("4", date="3/31/2023 23:59", price=5.0), line("5", date="3/01/2023 0:00", price=4.0),
