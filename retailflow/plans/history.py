@@ -18,7 +18,7 @@ from retailflow.functions.enrich import invoice_time, line_total
 from retailflow.plans.records import EXPORTS, LINES, csv_scan, lines
 from retailflow.plans.topic import dedup_resent_messages
 from retailflow.schema import ENRICHED_SCHEMA, RECORD_FIELDS
-from retailflow.session import read_table, work_dir
+from retailflow.session import path_exists, read_table, work_dir
 from retailflow.sources import lake
 
 log = logging.getLogger(__name__)
@@ -45,6 +45,27 @@ def _judged_exports(spark: SparkSession, data_dir: str) -> DataFrame:
                        *[F.when(F.col("reason").isNull(), typed[n]).alias(n) for n in RECORD_FIELDS])
 
 
+def _write_judged(judged: DataFrame) -> tuple[str, str]:
+    """Divide the lines into history and quarantine in one write, as reading them all is costly; returns both paths.
+
+    A folder name can't tell an empty Country from none, so lines set aside keep theirs in a column.
+    """
+    spark, both, quarantine = judged.sparkSession, work_dir(judged.sparkSession, "history"), work_dir(judged.sparkSession, "history-quarantine")
+    bad = F.col("reason").isNotNull()
+    lake.write_partitioned(judged.withColumns({"bad": bad, "origin": F.when(bad, F.col("origin")), "bad_country": F.when(bad, F.col("Country")),
+                                               "Country": F.when(~bad, F.col("Country"))}), both, ("bad", "Country"))
+    history, aside = f"{both}/bad=false", f"{both}/bad=true"
+    if not path_exists(spark, history):
+        spark.createDataFrame([], judged.schema).write.parquet(history)
+    if path_exists(spark, aside):
+        fields = T.StructType([*judged.schema.fields, T.StructField("bad_country", T.StringType())])
+        found = spark.read.schema(fields).parquet(aside).withColumn("Country", F.col("bad_country")).select(*judged.columns)
+    else:
+        found = spark.createDataFrame([], judged.schema)
+    found.write.parquet(quarantine)
+    return history, quarantine
+
+
 def consolidate(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     """Write the history, partitioned by Country, and the quarantine table; returns both paths.
 
@@ -58,11 +79,7 @@ def consolidate(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     judged = (_judged_lines(spark, data_dir).unionByName(_judged_messages(messages)).unionByName(_judged_exports(spark, data_dir))
               .withColumns({"InvoiceDateParsed": invoice_time(strict=False), "TotalAmount": line_total()}))
     judged = judged.withColumn("reason", F.coalesce("reason", F.when(F.col("InvoiceDateParsed").isNull(), F.lit("bad_date"))))
-    staged, history, quarantine = (work_dir(spark, name) for name in ("history-staged", "history", "history-quarantine"))
-    judged.write.parquet(staged)
-    judged = spark.read.schema(judged.schema).parquet(staged)
-    lake.write_partitioned(judged.filter("reason IS NULL").select(*HISTORY_SCHEMA.fieldNames()), history)
-    judged.filter("reason IS NOT NULL").write.parquet(quarantine)
+    history, quarantine = _write_judged(judged)
 
     taken = {"lines": read_table(spark, data_dir, LINES).count(), "topic": messages.count(),
              "exports": read_table(spark, data_dir, EXPORTS).filter("line_no > 0").count()}

@@ -8,6 +8,7 @@ from retailflow.functions.avro import encode_record
 from retailflow.functions.enrich import enrich
 from retailflow.plans import history, returns
 from retailflow.schema import RECORD_SCHEMA
+from retailflow.session import checkpoint_root, list_names
 
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
 
@@ -22,7 +23,7 @@ def frame(spark, rows):
 
 def test_history_sets_bad_lines_aside(spark, scratch):
     folder = scratch("sources")
-    frame(spark, [line("l1"), line("l1"), line("l2", date="30/30/2023 8:00")]).write.parquet(f"{folder}/invoice_lines.parquet")
+    frame(spark, [line("l1"), line("l1"), line("l2", date="30/30/2023 8:00", country="")]).write.parquet(f"{folder}/invoice_lines.parquet")
     # Runs 1 and 2 both sent m1, which its invoice repeats; the last two payloads are deliberately unreadable.
     sent = frame(spark, [line("m1"), line("m2")]).select("InvoiceNo", encode_record().alias("value"))
     payload = {r.InvoiceNo: bytes(r.value) for r in sent.collect()}
@@ -37,12 +38,17 @@ def test_history_sets_bad_lines_aside(spark, scratch):
                "e4,A,,1,1/2/2023 8:00,2f,,X", "e5,A,,1,1/2/2023 8:00,1,x,X", "e6,A,,1,2023-01-02,1,,X"]
     spark.createDataFrame([("f", i, s.encode()) for i, s in enumerate(exports)], "file_name string, line_no int, line binary"
                           ).write.parquet(f"{folder}/export_lines.parquet")
+    work = f"{checkpoint_root(spark)}/retailflow"
+    earlier = set(list_names(spark, work))
     kept, aside = history.consolidate(spark, folder)
     found = sorted((r.source, r.InvoiceNo) for r in spark.read.parquet(kept).collect())
     assert found == [("exports", "e1"), ("lines", "l1"), ("lines", "l1"), ("topic", "m1"), ("topic", "m1"), ("topic", "m2")]
     bad = {(r.source, r.origin): r.reason for r in spark.read.parquet(aside).collect()}
     assert bad.keys() == {("lines", None), ("topic", "0:5"), ("topic", "0:6"), *(("exports", f"f:{i}") for i in range(2, 7))}
     assert [bad["exports", f"f:{i}"] for i in range(2, 7)] == ["missing_quantity", "bad_quantity", "bad_price", "bad_customer", "bad_date"]
+    assert {(r.source, r.Country) for r in spark.read.parquet(aside).collect()} == {("lines", ""), ("topic", None), ("exports", None), ("exports", "X")}
+    written = [spark.read.parquet(f"{work}/{name}") for name in set(list_names(spark, work)) - earlier]
+    assert sum(table.filter("InvoiceNo = 'l1'").count() for table in written if "InvoiceNo" in table.columns) == 2  # each line once
 
 
 def test_product_names(spark):
