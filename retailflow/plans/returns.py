@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.enrich import invoice_time
+from retailflow.operators.joins import join_null_safe
 from retailflow.plans.records import lines
 
 _ITEM = ["CustomerID", "StockCode"]
 
 
+def lines_with_returns(sales: DataFrame) -> DataFrame:
+    """All lines of the customers' codes that were ever returned; the others, which are most, explain nothing."""
+    known = sales.filter(F.col("CustomerID").isNotNull())
+    return join_null_safe(known, known.filter("Quantity < 0").select(*_ITEM).distinct(), _ITEM, "left_semi")
+
+
 def trace_returns(sales: DataFrame) -> DataFrame:
     """Units of each return by the purchase they come from; null where no purchase explains them.
 
@@ -19,7 +26,7 @@ def trace_returns(sales: DataFrame) -> DataFrame:
     units that returns take are two divisions of one line, so the matches are
     the pieces between neighbouring ends. Windows find them without pairing rows.
     """
-    invoices = (sales.filter(F.col("CustomerID").isNotNull()).groupBy(*_ITEM, "InvoiceNo")
+    invoices = (lines_with_returns(sales).groupBy(*_ITEM, "InvoiceNo")
                 .agg(F.sum("Quantity").cast("bigint").alias("units"), F.min(invoice_time()).alias("time")).filter("units != 0"))
     bought, returned = F.greatest("units", F.lit(0)), F.greatest(-F.col("units"), F.lit(0))
     order = Window.partitionBy(*_ITEM).orderBy("time", F.col("units") < 0, "InvoiceNo")

@@ -68,3 +68,9 @@ def test_returns_take_the_first_purchases(spark):
     got = returns.trace_returns(frame(spark, rows))
     assert sorted(map(tuple, got.select("StockCode", "return_invoice", F.coalesce("purchase_invoice", F.lit("-")), "units").collect())) == [
         ("A", "C0", "-", 2), ("A", "C1", "1", 5), ("A", "C1", "2", 1), ("A", "C2", "-", 2), ("A", "C2", "2", 3), ("A", "C3", "3", 9), ("a", "C4", "-", 1)]
+
+
+def test_only_returned_codes_are_traced(spark):
+    rows = [line("1"), line("C1", quantity=-1), line("2", "B"), line("3", customer=8), line("4", None), line("C4", None, quantity=-1), line("5", customer=None)]
+    sales = spark.createDataFrame(rows, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RECORD_SCHEMA))
+    assert sorted(r.InvoiceNo for r in returns.lines_with_returns(sales).collect()) == ["1", "4", "C1", "C4"]
