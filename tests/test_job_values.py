@@ -45,6 +45,14 @@ def test_published_lines_are_counted_batch_by_batch(spark, folder):
     assert records.publish_count(spark, folder).collect() == [(6,)]
 
 
+def test_one_large_file_is_published_by_several_tasks(spark, scratch):
+    exports, table = scratch("one-file"), scratch("topic")
+    rows = [("a.csv", i, bytearray(text.encode())) for i, text in enumerate([HEADER, *[f"{n},A,x,1,2/3/2011 9:00,1,5,X" for n in range(40)]])]
+    spark.createDataFrame(rows, "file_name string, line_no int, line binary").coalesce(1).write.parquet(exports)
+    assert records.publish_stream(spark, exports, table) == [40]
+    assert message_table.read_messages(spark, table).select(F.input_file_name()).distinct().count() > 1
+
+
 def test_topic_is_scanned_and_landed_unchanged(spark, folder):
     topic = rows_of(message_table.read_messages(spark, f"{folder}/invoice_messages.parquet"))
     assert rows_of(landing.message_stream_scan(spark, folder)) == topic and sum(topic.values()) == 6
