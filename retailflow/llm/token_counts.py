@@ -11,6 +11,7 @@ Documents with neighbours that never agree are read again with longer overlaps.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,6 +26,10 @@ CHUNK = 32_768
 OVERLAP = 256
 #: Characters of chunks per task.
 _TASK_CHARS = 4_000_000
+#: Characters of words whose counts a task remembers before it starts anew.
+_KNOWN_CHARS = 4_000_000
+#: Two white spaces in a row, which the tokenizer may join.
+_SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{2}")
 _SEAM = "array<struct<at:int,tokens:int>>"
 
 
@@ -42,17 +47,40 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+def words_apart(tokenizer):
+    """A function that cuts a text where no token can span, so that the counts of its parts add up.
+
+    Such places are before a single white space after a word. A text with more white space in a row or a special token stays whole.
+    """
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    apart = tokenizer.pre_tokenizer.use_regex and not tokenizer.pre_tokenizer.add_prefix_space
+
+    def cut(text: str) -> list[str]:
+        if not apart or _SPACES.search(text) or any(s in text for s in special):
+            return [text]
+        # Spark's texts are UTF-8, which has no lone surrogates.
+        return text.replace(" ", "\ud800 ").replace("\n", "\ud800\n").split("\ud800")
+
+    return cut
+
+
 def token_count(path: str):
-    """A column function: tokens of a text, 0 for null. Texts are encoded whole."""
+    """A column function: tokens of a text, 0 for null. Each different word is encoded once, as most come often."""
 
     @F.pandas_udf("long")
     def count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer = load_tokenizer(path)
+        cut, known, chars = words_apart(tokenizer), {}, 0
         for batch in texts:
             out = []
             for at in range(0, len(batch), 64):
-                some = [t or "" for t in batch.iloc[at:at + 64]]
-                out += map(len, tokenizer.encode_batch_fast(some, add_special_tokens=False))
+                some = [cut(t or "") for t in batch.iloc[at:at + 64]]
+                new = list({word for words in some for word in words if word not in known})
+                known.update(zip(new, map(len, tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+                out += [sum(map(known.__getitem__, words)) for words in some]
+                chars += sum(map(len, new))
+                if chars > _KNOWN_CHARS:
+                    known, chars = {}, 0
             yield pd.Series(out, dtype="int64")
 
     return count

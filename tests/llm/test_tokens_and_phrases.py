@@ -32,6 +32,18 @@ def test_chunks_count_like_whole_texts(spark, tokenizer_file):
     assert token_counts.count_tokens(docs.limit(0), tokenizer_file).count() == 0
 
 
+def test_words_are_encoded_apart_and_add_up(tokenizer_file):
+    own = token_counts.load_tokenizer(tokenizer_file)
+    count = lambda text: len(own.encode(text, add_special_tokens=False).ids)
+    cut = token_counts.words_apart(own)
+    assert cut("two words\nand a line ") == ["two", " words", "\nand", " a", " line", " "]
+    parts = ["a", "Bc", "'s", "é", "12", "!", "\n", " ", " ", "\t", "\r", "\x85", "\xa0", "\x1c", "\u2003", "\u200b", "漢", "🙂", "<|endoftext|>", "\0"]
+    draw = np.random.default_rng(5)
+    for n in draw.integers(0, 12, 5000):
+        text = "".join(draw.choice(parts, n))
+        assert sum(map(count, cut(text))) == count(text), repr(text)
+
+
 def test_only_byte_level_tokenizers_are_spliced():
     with pytest.raises(ValueError, match="byte-level"):
         token_counts.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
