@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,16 +72,14 @@ def consolidate(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     The quarantine names each line's source, reason and origin (partition and
     offset, or file and line number). Raises if a line of a source is in neither.
     """
-    once = work_dir(spark, "messages-once")
-    deduplicated = dedup_resent_messages(spark, data_dir)
-    deduplicated.write.parquet(once)
-    messages = spark.read.schema(deduplicated.schema).parquet(once)
+    taken_messages = Observation("messages")
+    messages = dedup_resent_messages(spark, data_dir).observe(taken_messages, F.count(F.lit(1)).alias("n"))
     judged = (_judged_lines(spark, data_dir).unionByName(_judged_messages(messages)).unionByName(_judged_exports(spark, data_dir))
               .withColumns({"InvoiceDateParsed": invoice_time(strict=False), "TotalAmount": line_total()}))
     judged = judged.withColumn("reason", F.coalesce("reason", F.when(F.col("InvoiceDateParsed").isNull(), F.lit("bad_date"))))
     history, quarantine = _write_judged(judged)
 
-    taken = {"lines": read_table(spark, data_dir, LINES).count(), "topic": messages.count(),
+    taken = {"lines": read_table(spark, data_dir, LINES).count(), "topic": int(taken_messages.get["n"]),
              "exports": read_table(spark, data_dir, EXPORTS).filter("line_no > 0").count()}
     kept = lake.read_landed(spark, history, HISTORY_SCHEMA).select("source")
     aside = spark.read.schema(judged.schema).parquet(quarantine).select("source")

@@ -49,6 +49,19 @@ def test_history_sets_bad_lines_aside(spark, scratch):
     assert {(r.source, r.Country) for r in spark.read.parquet(aside).collect()} == {("lines", ""), ("topic", None), ("exports", None), ("exports", "X")}
     written = [spark.read.parquet(f"{work}/{name}") for name in set(list_names(spark, work)) - earlier]
     assert sum(table.filter("InvoiceNo = 'l1'").count() for table in written if "InvoiceNo" in table.columns) == 2  # each line once
+    assert not any("value" in table.columns for table in written)  # messages are not written undecoded beside the history
+
+
+def test_history_of_an_empty_topic(spark, scratch):
+    folder = scratch("sources")
+    frame(spark, [line("l1")]).write.parquet(f"{folder}/invoice_lines.parquet")
+    for name, columns in (("invoice_messages", "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"),
+                          ("message_runs", "topic string, partition int, offset long, run_id long"),
+                          ("export_lines", "file_name string, line_no int, line binary")):
+        spark.createDataFrame([], columns).write.parquet(f"{folder}/{name}.parquet")
+    kept, aside = history.consolidate(spark, folder)
+    assert [r.InvoiceNo for r in spark.read.parquet(kept).collect()] == ["l1"]
+    assert spark.read.parquet(aside).isEmpty()
 
 
 def test_product_names(spark):
