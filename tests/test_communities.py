@@ -4,7 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
-from retailflow.plans.communities import product_groups
+from retailflow.plans.communities import _links, product_groups
 
 
 def modularity(baskets, group):
@@ -33,3 +33,15 @@ def test_planted_groups_are_found(spark):
 def test_baskets_without_links(spark):
     rows = spark.createDataFrame([("1", "A"), ("1", "A"), ("2", "B")], "InvoiceNo string, StockCode string")
     assert product_groups(rows).count() == 0 and product_groups(rows.limit(0)).count() == 0
+
+
+def test_links_do_not_grow_with_the_baskets(spark):
+    """The search goes over the links many times: more baskets of the same codes add weight, not rows."""
+    def links(copies):
+        rows = [(f"{k}-{i}", c) for k in range(copies) for i, b in enumerate(["ABC", "BC", "D"]) for c in b]
+        return {(r.node, r.other): r.weight for r in _links(spark.createDataFrame(rows, "InvoiceNo string, StockCode string")).collect()}
+
+    once = {("A", "B"): 1, ("A", "C"): 1, ("B", "C"): 2}
+    for copies in (1, 5):
+        want = {p: n * copies for (a, b), n in once.items() for p in ((a, b), (b, a))} | {(c, c): 0 for c in "ABC"}
+        assert links(copies) == want
