@@ -2,24 +2,33 @@
 
 A basket is the set of distinct stock codes of one sale invoice (numbers not
 starting with C or A). Baskets are bounded by the stock-code vocabulary, so
-`collect_set` per invoice is safe even for a huge invoice. Frequent sets come
-from Spark MLlib's parallel FP-growth, which never lists every pair of a
-basket; rules and pair rankings are joins over the frequent sets only.
+`collect_set` per invoice is safe even for a huge invoice. Frequent sets grow by
+one code a pass: tasks count the candidate sets in bitmaps of their baskets, so
+neither a basket's pairs nor its sets are listed or shuffled. Rules and pair
+rankings are joins over the frequent sets only.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+import math
+from collections.abc import Callable, Iterator
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.enrich import is_sale
-from retailflow.session import read_table
+from retailflow.session import read_table, saved
 
 LINES = "invoice_lines"
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.2
 TOP_PAIRS = 100
+#: Candidate sets whose bitmaps a task holds at once.
+SETS_AT_ONCE = 1024
 
 
 def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,17 +37,81 @@ def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("InvoiceNo").agg(F.collect_set("StockCode").alias("items")))
 
 
+def _numbered(codes: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Baskets of two or more of `codes`, as the codes' positions in that list."""
+    def number(batches):
+        for batch in batches:
+            items = batch.column(0)
+            places = pc.index_in(items.flatten(), value_set=pa.array(codes, items.type.value_type))
+            baskets = pc.list_parent_indices(items).to_numpy()
+            known = places.is_valid().to_numpy(zero_copy_only=False)
+            places, baskets = places.drop_null().to_numpy(), baskets[known]
+            sizes = np.bincount(baskets, minlength=len(items))
+            places, sizes = places[sizes[baskets] > 1], sizes[sizes > 1]
+            ends = np.concatenate([[0], np.cumsum(sizes)]).astype("int32")
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, places.astype("int32"))], ["held"])
+    return number
+
+
+def _counted(candidates: np.ndarray, codes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Baskets that hold each of the `candidates` (a row of code numbers each), by the candidate's number."""
+    def count(batches):
+        found = np.zeros(len(candidates), "int64")
+        for batch in batches:
+            held = batch.column(0)
+            holds = np.zeros((codes, len(held)), bool)
+            holds[held.flatten().to_numpy(), pc.list_parent_indices(held).to_numpy()] = True
+            bits = np.packbits(holds, axis=1)
+            for start in range(0, len(candidates), SETS_AT_ONCE):
+                some = candidates[start:start + SETS_AT_ONCE]
+                all_held = bits[some[:, 0]]
+                for column in some.T[1:]:
+                    all_held &= bits[column]
+                found[start:start + SETS_AT_ONCE] += np.bitwise_count(all_held).sum(axis=1, dtype="int64")
+        some = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(found[some])], ["candidate", "baskets"])
+    return count
+
+
+def _candidates(sets: list[tuple[int, ...]]) -> np.ndarray:
+    """Sets with one code more than `sets`, all of whose subsets of that smaller size are among them."""
+    known, grown = set(sets), []
+    for first, same in groupby(sorted(sets), key=lambda s: s[:-1]):
+        last = [s[-1] for s in same]
+        for i, a in enumerate(last):
+            grown += [(*first, a, b) for b in last[i + 1:]
+                      if all((*first[:k], *first[k + 1:], a, b) in known for k in range(len(first)))]
+    return np.array(grown, "int32")
+
+
 def mine(basket_df: DataFrame, min_support: float) -> DataFrame:
-    """Frequent sets (items sorted in binary order, baskets = support count)."""
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(basket_df)
-    return model.freqItemsets.select(F.array_sort("items").alias("items"),
-                                     F.col("freq").cast("bigint").alias("baskets"))
+    """Frequent sets (items sorted in binary order, baskets = support count).
+
+    A set is on no more baskets than any part of it, so only sets whose parts are all frequent are counted. The driver
+    holds the frequent sets of one size and the candidates of the next, never baskets.
+    """
+    spark = basket_df.sparkSession
+    least = max(1, math.ceil(min_support * basket_df.count()))
+    singles = (basket_df.select(F.explode(F.array_distinct("items")).alias("code")).groupBy("code")
+               .agg(F.count(F.lit(1)).alias("baskets")).filter(F.col("baskets") >= least).collect())
+    singles = sorted((r.code, r.baskets) for r in singles)
+    codes = [code for code, _ in singles]
+    found = [([code], n) for code, n in singles]
+    held = saved(basket_df.select("items").mapInArrow(_numbered(codes), "held array<int>"), "basket-codes")
+    candidates = _candidates([(i,) for i in range(len(codes))])
+    while len(candidates):
+        counts = (held.filter(F.size("held") >= candidates.shape[1]).mapInArrow(_counted(candidates, len(codes)), "candidate long, baskets long")
+                  .groupBy("candidate").agg(F.sum("baskets").alias("baskets")).filter(F.col("baskets") >= least).collect())
+        sets = [(tuple(candidates[r.candidate].tolist()), r.baskets) for r in counts]
+        found += [([codes[i] for i in s], n) for s, n in sets]
+        candidates = _candidates([s for s, _ in sets])
+    return spark.createDataFrame(found, "items array<string>, baskets bigint")
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT
                       ) -> DataFrame:
     """Code sets on at least `min_support` of baskets (count at least ceil(min_support * B))."""
-    b = baskets(spark, data_dir).cache()
+    b = saved(baskets(spark, data_dir).select("items"), "baskets")
     total = b.count()
     sets = mine(b, min_support)
     return sets.select("items", "baskets", (F.col("baskets") / F.lit(total)).alias("support"))
