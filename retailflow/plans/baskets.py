@@ -140,9 +140,9 @@ def rules_from_itemsets(sets: DataFrame, total: int, min_confidence: float = MIN
 def association_rules(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT,
                       min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Rules 'baskets with these codes also hold that code' from the frequent sets."""
-    b = baskets(spark, data_dir).cache()
+    b = saved(baskets(spark, data_dir).select("items"), "baskets")
     total = b.count()
-    return rules_from_itemsets(mine(b, min_support).cache(), total, min_confidence)
+    return rules_from_itemsets(mine(b, min_support), total, min_confidence)
 
 
 def _pairs(items: DataFrame, codes: DataFrame) -> DataFrame:
