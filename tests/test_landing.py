@@ -83,6 +83,15 @@ def test_step_size_is_bounded(spark, scratch):
         message_table.stream_messages(spark, table, 5)
 
 
+def test_small_steps_do_not_rewrite_the_commit_log(spark, scratch):
+    table, out, cp = scratch("topic"), scratch("out"), scratch("cp")
+    messages = records(spark, 0, 12, country="X").select(message_key().alias("key"), encode_record().alias("value"))
+    message_table.publish(messages.coalesce(1), table, max_messages_per_file=1)
+    assert run(spark, table, out, cp, step=1) == 12
+    for log in (f"{out}/_spark_metadata", f"{cp}/sources/0"):
+        assert {str(n) for n in range(12)} <= set(os.listdir(log))
+
+
 def test_one_message_per_step(spark, scratch):
     table, out, cp = scratch("topic"), scratch("out"), scratch("cp")
     df = records(spark, 0, 6, country="X")
